@@ -30,26 +30,36 @@ def latest_rows(changes: DataFrame, keys: Sequence[str], order: Column,
             .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in carry]))
 
 
+_ROW = "\u0000row"
+_DEL = "\u0000del"
+
+
 def merge_cells(changes: DataFrame, keys: Sequence[str], order: Column, cells: Column,
                 delete: Column) -> DataFrame:
     """Current cell map per key (``data``) from ordered puts and deletes.
 
     ``cells`` is the map a put writes (already pruned to the stored columns); null
     values in it are ignored. Keys whose last event is a delete are absent.
+
+    One pass over the changes: every put contributes its non-null cells plus a row
+    marker, every delete a delete marker. A first aggregation keeps the latest event
+    per (key, column); a second one, over at most a few entries per key, keeps the cells
+    written after the key's last delete. No join, and no key's history is ever held in
+    one place.
     """
-    base = changes.select(*keys, order.alias("_ord"), delete.alias("_del"), cells.alias("_cells"))
-    per_key = (base.groupBy(*keys)
-               .agg(F.max(F.when(F.col("_del"), F.col("_ord"))).alias("_last_del"),
-                    F.max(F.when(~F.col("_del"), F.col("_ord"))).alias("_last_put")))
-    alive = per_key.where(F.col("_last_put").isNotNull()
-                          & (F.col("_last_del").isNull() | (F.col("_last_put") > F.col("_last_del"))))
-    exploded = (base.where(~F.col("_del"))
-                .select(*keys, "_ord", F.explode(F.map_filter("_cells", lambda k, v: v.isNotNull())))
-                .groupBy(*keys, "key")
-                .agg(F.max_by("value", "_ord").alias("value"), F.max("_ord").alias("_cell_ord")))
-    live_cells = (exploded.join(alive, list(keys), "inner")
-                  .where(F.col("_last_del").isNull() | (F.col("_cell_ord") > F.col("_last_del")))
-                  .groupBy(*keys)
-                  .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("key", "value")))).alias("data")))
-    return (alive.select(*keys).join(live_cells, list(keys), "left")
-            .select(*keys, F.coalesce(F.col("data"), F.create_map().cast("map<string,string>")).alias("data")))
+    marker = F.create_map(F.lit(_ROW), F.lit(None).cast("string"))
+    events = F.when(delete, F.create_map(F.lit(_DEL), F.lit(None).cast("string"))).otherwise(
+        F.map_concat(F.map_filter(cells, lambda k, v: v.isNotNull()), marker))
+    exploded = changes.select(*keys, order.alias("_ord"), F.explode(events).alias("col", "val"))
+    latest = (exploded.groupBy(*keys, "col")
+              .agg(F.max_by("val", "_ord").alias("val"), F.max("_ord").alias("_ord")))
+    entry = F.struct(F.col("col"), F.col("val"), F.col("_ord"))
+    per_key = latest.groupBy(*keys).agg(
+        F.max(F.when(F.col("col") == _DEL, F.col("_ord"))).alias("_del"),
+        F.max(F.when(F.col("col") == _ROW, F.col("_ord"))).alias("_put"),
+        F.collect_list(F.when(~F.col("col").isin(_ROW, _DEL), entry)).alias("_cells"))
+    alive = F.col("_put").isNotNull() & (F.col("_del").isNull() | (F.col("_put") > F.col("_del")))
+    kept = F.filter("_cells", lambda e: F.col("_del").isNull() | (e["_ord"] > F.col("_del")))
+    data = F.map_from_entries(F.array_sort(F.transform(kept, lambda e: F.struct(e["col"].alias("key"),
+                                                                                   e["val"].alias("value")))))
+    return per_key.where(alive).select(*keys, data.alias("data"))

@@ -16,6 +16,7 @@ from shopwave.functions.money import to_money
 from shopwave.operators import rules as rule_ops
 from shopwave.operators.merge import latest_rows, merge_cells
 from shopwave.plans import changes as change_plans
+from shopwave.session import checkpoint_dir
 from shopwave.sources import cdc, topics
 
 DATA_OPS = ("snapshot", "insert", "update", "delete")
@@ -66,6 +67,8 @@ def provinces(spark: SparkSession, base: str) -> DataFrame:
         F.col("row_key").alias("province_id"), F.col("data")["name"].alias("province_name"))
 
 
+PRODUCT_TABLES = ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3",
+                  "dim_base_category2", "dim_base_category1")
 PRODUCT_COLUMNS = ("sku_id", "sku_name", "spu_id", "spu_name", "tm_id", "tm_name",
                    "category3_id", "category3_name", "category2_id", "category2_name",
                    "category1_id", "category1_name")
@@ -76,10 +79,15 @@ def flatten_products(dims: DataFrame) -> DataFrame:
 
     Every lookup is a left join by row key, so a missing level leaves itself and the
     levels above it null while keeping the sku. The six tables are catalogue-sized; the
-    planner broadcasts them once their measured size allows.
+    planner broadcasts them once their measured size allows. Their rows are computed
+    once and checkpointed to the shared checkpoint folder, so the six lookups read one
+    materialized table instead of re-deriving the dimensions six times.
     """
+    checkpoint_dir(dims.sparkSession)
+    product_dims = dims.where(F.col("sink_table").isin(*PRODUCT_TABLES)).checkpoint()
+
     def table(name):
-        return dims.where(F.col("sink_table") == name).select("row_key", "data")
+        return product_dims.where(F.col("sink_table") == name).select("row_key", "data")
 
     d = F.col("data")
     sku = table("dim_sku_info").select(

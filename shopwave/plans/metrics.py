@@ -178,8 +178,7 @@ def province_order_window(spark: SparkSession, base: str) -> DataFrame:
 def brand_category_refund_window(spark: SparkSession, base: str) -> DataFrame:
     """Distinct refunded orders per user, brand and category; only the grouping keys
     are looked up before the window, the names after it."""
-    dim_rows = dims.dim_sync(spark, base)
-    product = dims.flatten_products(dim_rows)
+    product = dims.flatten_products(dims.dim_sync(spark, base)).checkpoint()
     keys = product.select("sku_id", F.col("tm_id").alias("trademark_id"), "category3_id")
     refunds = facts.order_refund_facts_rows(spark, base).join(keys, "sku_id", "left")
     rows = _prepare(refunds, F.col("ts") * F.lit(1000), LARGE_MS, LARGE_MS)

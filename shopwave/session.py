@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "shopwave", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session tuned for the warehouse jobs.
 
     AQE re-plans joins from runtime sizes (so small dimensions are broadcast only after
@@ -27,6 +27,8 @@ def build_session(app_name: str = "shopwave", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -34,19 +36,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; only when that setting is absent
-    (a laptop or a test) a fresh local folder is created and registered.
+    (a laptop or a test) a fresh local folder is created and used.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="shopwave-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopwave-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def table_path(base: str, name: str) -> str:

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwave.functions.json_text import is_json_object
-
 COMMON_FIELDS = ("ar", "ba", "ch", "is_new", "md", "mid", "os", "sid", "uid", "vc")
 
 LOG_SCHEMA = (
@@ -28,20 +26,20 @@ RECORD_COLUMNS = ("msg_offset", "common", "page", "start", "err", "displays", "a
 
 
 def parse_records(messages: DataFrame) -> DataFrame:
-    """Parse first-delivered log messages into typed records (valid or not).
+    """Parse first-delivered log messages into typed records (valid or not), keeping
+    ``msg_partition`` so that event-time jobs can follow arrival order.
 
-    Adds ``is_object`` (the value is a JSON object) and keeps ``msg_partition`` so that
-    event-time jobs can follow arrival order.
+    The record is parsed once, inside a one-row generator: filters on its fields stay
+    above the generator instead of being pushed below it as second parses.
+    Text that is not a JSON object (junk, a byte-order mark, an array) parses to a
+    record whose fields are all null.
     """
     rec = F.from_json(F.col("value"), LOG_SCHEMA)
-    return messages.select("msg_offset", "msg_partition", is_json_object(F.col("value")).alias("is_object"),
-                           rec.alias("r")).select(
-        "msg_offset", "msg_partition", "is_object",
-        *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS[1:]])
+    return messages.select("msg_offset", "msg_partition", F.inline(F.array(rec)))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
-    """Records that are JSON objects with ``common``, ``ts`` and a non-empty ``mid``."""
+    """Records with ``common``, ``ts`` and a non-empty ``common.mid``."""
     mid = F.col("common.mid")
-    return records.where(F.col("is_object") & F.col("common").isNotNull() & F.col("ts").isNotNull()
+    return records.where(F.col("common").isNotNull() & F.col("ts").isNotNull()
                          & mid.isNotNull() & (F.length(mid) > 0))

@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 from shopwave.functions.json_text import parse_exact
 from shopwave.functions.money import decode_base64_decimal
 
-MAXWELL_SCHEMA = ("database string, table string, type string, ts string, "
-                  "data map<string,string>, old map<string,string>")
-DEBEZIUM_SCHEMA = ("before map<string,string>, after map<string,string>, "
-                   "source map<string,string>, op string, ts_ms string")
+# Envelope fields are read with a plain parse (cheap, and filters on them are pushed
+# down to it); row images are read with the exact-number parse, only for the messages
+# that survive those filters.
+MAXWELL_HEAD = "database string, table string, type string, ts bigint"
+MAXWELL_BODY = "data map<string,string>, old map<string,string>"
+DEBEZIUM_HEAD = "source map<string,string>, op string, ts_ms bigint"
+DEBEZIUM_BODY = "before map<string,string>, after map<string,string>"
 
 # Debezium op letters and their canonical names.
 DEBEZIUM_OPS = {"r": "snapshot", "c": "insert", "u": "update", "d": "delete"}
@@ -48,20 +51,26 @@ CANONICAL_COLUMNS = ("source", "msg_offset", "msg_partition", "db", "tbl", "op",
 SOURCE_RANK = {"shop_snapshot": 0}
 
 
+def _with_body(head: DataFrame, body_schema: str) -> DataFrame:
+    """Parse the row images once, inside a one-row generator, so that later filters on
+    them stay above it instead of being pushed below as second parses."""
+    body = parse_exact(F.col("value"), body_schema)
+    return head.select(*[c for c in head.columns if c != "value"], F.inline(F.array(body)))
+
+
 def from_maxwell(messages: DataFrame, source: str) -> DataFrame:
     """Canonical changes from Maxwell-style messages (first deliveries expected)."""
-    j = parse_exact(F.col("value"), MAXWELL_SCHEMA)
-    parsed = messages.select("msg_offset", "msg_partition", j.alias("j"))
-    op = F.when(F.col("j.type") == "bootstrap-insert", F.lit("snapshot")).otherwise(F.col("j.type"))
-    ts_raw = F.expr("try_cast(j.ts as bigint)")
-    return (parsed.where(F.col("j.type").isNotNull())
-            .select(F.lit(source).alias("source"), "msg_offset", "msg_partition",
-                    F.col("j.database").alias("db"), F.col("j.table").alias("tbl"),
-                    op.alias("op"),
-                    F.timestamp_seconds(ts_raw).alias("et"),
-                    ts_raw.alias("ts_raw"),
-                    F.col("j.data").alias("data"),
-                    F.when(F.col("j.type") == "update", F.col("j.old")).alias("old")))
+    h = F.from_json(F.col("value"), MAXWELL_HEAD)
+    head = (messages.select("msg_offset", "msg_partition", "value", h.alias("h"))
+            .select("msg_offset", "msg_partition", "value",
+                    F.col("h.database").alias("db"), F.col("h.table").alias("tbl"),
+                    F.col("h.type").alias("type"), F.col("h.ts").alias("ts_raw"))
+            .where(F.col("type").isNotNull()))
+    op = F.when(F.col("type") == "bootstrap-insert", F.lit("snapshot")).otherwise(F.col("type"))
+    return _with_body(head, MAXWELL_BODY).select(
+        F.lit(source).alias("source"), "msg_offset", "msg_partition", "db", "tbl", op.alias("op"),
+        F.timestamp_seconds("ts_raw").alias("et"), "ts_raw", "data",
+        F.when(F.col("type") == "update", F.col("old")).alias("old"))
 
 
 def _decode_money(image, tbl):
@@ -78,27 +87,26 @@ def _decode_money(image, tbl):
 
 def from_debezium(messages: DataFrame, source: str, decode_money: bool = True) -> DataFrame:
     """Canonical changes from Debezium-style messages (first deliveries expected)."""
-    j = parse_exact(F.col("value"), DEBEZIUM_SCHEMA)
-    parsed = messages.select("msg_offset", "msg_partition", j.alias("j"))
-    tbl = F.col("j.source")["table"]
-    before, after = F.col("j.before"), F.col("j.after")
+    h = F.from_json(F.col("value"), DEBEZIUM_HEAD)
+    head = (messages.select("msg_offset", "msg_partition", "value", h.alias("h"))
+            .select("msg_offset", "msg_partition", "value",
+                    F.col("h.source")["db"].alias("db"), F.col("h.source")["table"].alias("tbl"),
+                    F.col("h.op").alias("raw_op"), F.col("h.ts_ms").alias("ts_raw"))
+            .where(F.col("raw_op").isNotNull()))
+    parsed = _with_body(head, DEBEZIUM_BODY)
+    before, after = F.col("before"), F.col("after")
     if decode_money:
-        before, after = _decode_money(before, tbl), _decode_money(after, tbl)
-    parsed = parsed.select("msg_offset", "msg_partition",
-                           F.col("j.op").alias("raw_op"),
-                           F.col("j.source")["db"].alias("db"), tbl.alias("tbl"),
-                           F.expr("try_cast(j.ts_ms as bigint)").alias("ts_raw"),
+        before, after = _decode_money(before, F.col("tbl")), _decode_money(after, F.col("tbl"))
+    parsed = parsed.select("msg_offset", "msg_partition", "raw_op", "db", "tbl", "ts_raw",
                            before.alias("before"), after.alias("after"))
     op = F.coalesce(*[F.when(F.col("raw_op") == k, F.lit(v)) for k, v in DEBEZIUM_OPS.items()],
                     F.col("raw_op"))
     changed = F.map_filter("before", lambda k, v: ~v.eqNullSafe(F.col("after")[k]))
-    return (parsed.where(F.col("raw_op").isNotNull())
-            .select(F.lit(source).alias("source"), "msg_offset", "msg_partition", "db", "tbl",
-                    op.alias("op"),
-                    F.timestamp_millis("ts_raw").alias("et"),
-                    "ts_raw",
-                    F.when(F.col("raw_op") == "d", F.col("before")).otherwise(F.col("after")).alias("data"),
-                    F.when(F.col("raw_op") == "u", changed).alias("old")))
+    return parsed.select(
+        F.lit(source).alias("source"), "msg_offset", "msg_partition", "db", "tbl", op.alias("op"),
+        F.timestamp_millis("ts_raw").alias("et"), "ts_raw",
+        F.when(F.col("raw_op") == "d", F.col("before")).otherwise(F.col("after")).alias("data"),
+        F.when(F.col("raw_op") == "u", changed).alias("old"))
 
 
 def order_key(source_col: str = "source") -> F.Column:

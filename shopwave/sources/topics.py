@@ -37,12 +37,16 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     its earliest delivery.
 
     An aggregation rather than a window: partial aggregation collapses copies map-side,
-    so a value delivered millions of times never lands whole in one task.
+    so a value delivered millions of times never lands whole in one task. The buffers
+    are fixed-width (``min``, ``min_by``), so Spark uses a hash aggregate and never sorts
+    the message texts.
     """
-    first = F.min(F.struct("msg_offset", "msg_partition", "broker_time")).alias("first")
     return (messages.where(F.col("value").isNotNull())
-            .groupBy("value").agg(first)
-            .select("first.msg_offset", "first.msg_partition", "first.broker_time", "value"))
+            .groupBy("value")
+            .agg(F.min("msg_offset").alias("msg_offset"),
+                 F.min_by("msg_partition", "msg_offset").alias("msg_partition"),
+                 F.min_by("broker_time", "msg_offset").alias("broker_time"))
+            .select("msg_offset", "msg_partition", "broker_time", "value"))
 
 
 def read_first_deliveries(spark: SparkSession, base: str, name: str) -> DataFrame:
