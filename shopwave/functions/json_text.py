@@ -4,8 +4,8 @@ Spark's JSON readers (``from_json``, ``get_json_object``, variants) pass numbers
 a double or a normalised decimal, so ``60.00`` comes back as ``60.0``. Money and ids in
 change messages must keep their text, so before parsing we wrap every bare JSON number
 in quotes. A single left-to-right regex scan matches whole string tokens first (so digits
-inside strings are never touched) and numbers second; a control-character marker that
-cannot occur unescaped in valid JSON tells the two apart. Everything stays a JVM-side
+inside strings are never touched) and numbers second; control-character markers that
+cannot occur unescaped in valid JSON tell the two apart. Everything stays a JVM-side
 column expression inside whole-stage codegen.
 """
 
@@ -18,15 +18,20 @@ from pyspark.sql import functions as F
 # JSON number token (no leading zeros, so text that is not valid JSON stays invalid).
 _STRING_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
 _NUMBER_TOKEN = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
-_MARK = "\u0001"
+_OPEN = "\u0001"
+_CLOSE = "\u0002"
 
 
 def quote_numbers(value: Column) -> Column:
-    """Rewrite JSON text so that every bare number becomes a string with the same text."""
-    marked = F.regexp_replace(value, _STRING_TOKEN + "|" + _NUMBER_TOKEN,
-                              "$1" + _MARK + "$2" + _MARK)
-    unmarked_strings = F.regexp_replace(marked, _MARK + _MARK, "")
-    return F.regexp_replace(unmarked_strings, _MARK, '"')
+    """Rewrite JSON text so that every bare number becomes a string with the same text.
+
+    Each match is wrapped as ``<string token> OPEN CLOSE`` or ``OPEN <number> CLOSE``;
+    the empty ``OPEN CLOSE`` pairs left behind string tokens are removed and the
+    remaining markers become quotes.
+    """
+    marked = F.regexp_replace(value, _STRING_TOKEN + "|" + _NUMBER_TOKEN, "$1" + _OPEN + "$2" + _CLOSE)
+    unmarked_strings = F.regexp_replace(marked, _OPEN + _CLOSE, "")
+    return F.translate(unmarked_strings, _OPEN + _CLOSE, '""')
 
 
 def is_json_object(value: Column) -> Column:

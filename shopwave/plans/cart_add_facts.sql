@@ -4,9 +4,9 @@ WITH first_ch AS (
   FROM shop_binlog WHERE value IS NOT NULL GROUP BY value
 ), parsed_ch AS (
   SELECT msg_offset, msg_partition,
-         CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN json_transform(regexp_replace(regexp_replace(regexp_replace(value,
+         CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN json_transform(translate(regexp_replace(regexp_replace(value,
       '("[^"\\]*(?:\\.[^"\\]*)*")|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)',
-      '\1' || chr(1) || '\2' || chr(1), 'g'), chr(1) || chr(1), '', 'g'), chr(1), '"', 'g'),
+      '\1' || chr(1) || '\2' || chr(2), 'g'), chr(1) || chr(2), '', 'g'), chr(1) || chr(2), '""'),
            '{"database":"VARCHAR","table":"VARCHAR","type":"VARCHAR","ts":"VARCHAR","data":"MAP(VARCHAR, VARCHAR)","old":"MAP(VARCHAR, VARCHAR)"}') END END AS m
   FROM first_ch
   WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
