@@ -34,25 +34,30 @@ _ROW = "\u0000row"
 _DEL = "\u0000del"
 
 
-def merge_cells(changes: DataFrame, keys: Sequence[str], order: Column, cells: Column,
+def cell_events(changes: DataFrame, keys: Sequence[str], order: Column, cells: Column,
                 delete: Column) -> DataFrame:
-    """Current cell map per key (``data``) from ordered puts and deletes.
-
-    ``cells`` is the map a put writes (already pruned to the stored columns); null
-    values in it are ignored. Keys whose last event is a delete are absent.
+    """The latest event per (key, column) of a set of changes: ``keys, col, val, _ord``.
 
-    One pass over the changes: every put contributes its non-null cells plus a row
-    marker, every delete a delete marker. A first aggregation keeps the latest event
-    per (key, column); a second one, over at most a few entries per key, keeps the cells
-    written after the key's last delete. No join, and no key's history is ever held in
-    one place.
+    Every put contributes its non-null cells plus a row marker, every delete a delete
+    marker. Events of several batches combine by the same aggregation, which makes the
+    merge incremental: keep each batch's events, and merge them whenever needed.
     """
     marker = F.create_map(F.lit(_ROW), F.lit(None).cast("string"))
     events = F.when(delete, F.create_map(F.lit(_DEL), F.lit(None).cast("string"))).otherwise(
         F.map_concat(F.map_filter(cells, lambda k, v: v.isNotNull()), marker))
     exploded = changes.select(*keys, order.alias("_ord"), F.explode(events).alias("col", "val"))
-    latest = (exploded.groupBy(*keys, "col")
-              .agg(F.max_by("val", "_ord").alias("val"), F.max("_ord").alias("_ord")))
+    return latest_events(exploded, keys)
+
+
+def latest_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return (events.groupBy(*keys, "col")
+            .agg(F.max_by("val", "_ord").alias("val"), F.max("_ord").alias("_ord")))
+
+
+def rows_from_events(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Current rows from latest events: cells written after the key's last delete, for
+    keys whose last event is a put. Runs over at most a few entries per key."""
+    latest = latest_events(events, keys)
     entry = F.struct(F.col("col"), F.col("val"), F.col("_ord"))
     per_key = latest.groupBy(*keys).agg(
         F.max(F.when(F.col("col") == _DEL, F.col("_ord"))).alias("_del"),
@@ -63,3 +68,15 @@ def merge_cells(changes: DataFrame, keys: Sequence[str], order: Column, cells: C
     data = F.map_from_entries(F.array_sort(F.transform(kept, lambda e: F.struct(e["col"].alias("key"),
                                                                                    e["val"].alias("value")))))
     return per_key.where(alive).select(*keys, data.alias("data"))
+
+
+def merge_cells(changes: DataFrame, keys: Sequence[str], order: Column, cells: Column,
+                delete: Column) -> DataFrame:
+    """Current cell map per key (``data``) from ordered puts and deletes.
+
+    ``cells`` is the map a put writes (already pruned to the stored columns); null
+    values in it are ignored. Keys whose last event is a delete are absent. One pass
+    over the changes and two aggregations; no join, and no key's history is ever held
+    in one place.
+    """
+    return rows_from_events(cell_events(changes, keys, order, cells, delete), keys)

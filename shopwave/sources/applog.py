@@ -32,10 +32,11 @@ def parse_records(messages: DataFrame) -> DataFrame:
     The record is parsed once, inside a one-row generator: filters on its fields stay
     above the generator instead of being pushed below it as second parses.
     Text that is not a JSON object (junk, a byte-order mark, an array) parses to a
-    record whose fields are all null.
+    record whose fields are all null. Columns whose name starts with ``_`` pass through.
     """
     rec = F.from_json(F.col("value"), LOG_SCHEMA)
-    return messages.select("msg_offset", "msg_partition", F.inline(F.array(rec)))
+    passthrough = [c for c in messages.columns if c.startswith("_")]
+    return messages.select("msg_offset", "msg_partition", *passthrough, F.inline(F.array(rec)))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
