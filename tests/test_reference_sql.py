@@ -9,7 +9,7 @@ import os
 import pytest
 
 import helpers
-from shopwave.plans import approx, changes, dims, facts, keywords, logs, metrics, reports
+from shopwave.plans import approx, archive_jobs, changes, dims, facts, keywords, logs, metrics, reports
 
 PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "shopwave", "plans")
 
@@ -59,6 +59,14 @@ JOBS = {
     "promotion_daily_usage": reports.promotion_daily_usage,
     "payment_delay_summary": reports.payment_delay_summary,
     "brand_refund_rate": reports.brand_refund_rate,
+    "table_state_latest": dims.table_state_latest,
+    "rule_versions": dims.rule_versions,
+    "dim_table_actions": dims.dim_table_actions,
+    "dim_head": dims.dim_head,
+    "outlet_cart_add_facts": facts.outlet_cart_add_facts,
+    "outlet_comment_facts": facts.outlet_comment_facts,
+    "outlet_change_mirror": facts.outlet_change_mirror,
+    "day_partitioned_archive": archive_jobs.day_partitioned_archive,
 }
 
 SQL_FILES = {os.path.basename(p)[:-4]: p for p in glob.glob(os.path.join(PLANS_DIR, "*.sql"))}
