@@ -67,6 +67,15 @@ def route_by_rules(changes: DataFrame, versions: DataFrame, rule_table: str,
     return changes.join(rules, cond, "inner")
 
 
+def ruled_tables(versions: DataFrame, rule_table: str) -> list[str]:
+    """Source tables that some version of ``rule_table`` names (a short list read from
+    configuration), used to drop other tables' changes before their row images are
+    parsed."""
+    rows = (versions.where(F.col("rule_table") == rule_table).select("source_table")
+            .where(F.col("source_table").isNotNull()).distinct().collect())
+    return sorted(r.source_table for r in rows)
+
+
 def keep_listed_columns(data: Column, sink_columns: Column) -> Column:
     """The entries of ``data`` whose key is named in the comma list (exact names)."""
     names = F.split(sink_columns, ",")

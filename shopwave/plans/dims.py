@@ -44,10 +44,16 @@ def merge_dimension_changes(routed: DataFrame) -> DataFrame:
 
 
 def dim_sync(spark: SparkSession, base: str) -> DataFrame:
-    """Current rows of every rule-listed dimension: ``sink_table, row_key, data``."""
+    """Current rows of every rule-listed dimension: ``sink_table, row_key, data``.
+
+    Only tables named by some dimension rule are read past their envelope, so the
+    fact tables that dominate the binlog never have their row images parsed here.
+    """
+    versions = dim_rule_versions(spark, base)
+    tables = rule_ops.ruled_tables(versions, rule_ops.DIM_RULE_TABLE)
     data_changes = (change_plans.shop_changes(spark, base, with_snapshot=True)
-                    .where(F.col("op").isin(*DATA_OPS) & F.col("data").isNotNull()))
-    routed = routed_dim_changes(data_changes, dim_rule_versions(spark, base))
+                    .where(F.col("tbl").isin(*tables) & F.col("op").isin(*DATA_OPS) & F.col("data").isNotNull()))
+    routed = routed_dim_changes(data_changes, versions)
     return merge_dimension_changes(routed)
 
 
@@ -56,15 +62,31 @@ def dimension(spark: SparkSession, base: str, sink_table: str) -> DataFrame:
     return dim_sync(spark, base).where(F.col("sink_table") == sink_table).select("row_key", "data")
 
 
+def materialized_dimensions(spark: SparkSession, base: str, tables) -> DataFrame:
+    """Current rows of the listed dimensions, computed once and checkpointed to the
+    shared checkpoint folder, for jobs that look up several dimensions."""
+    checkpoint_dir(spark)
+    return dim_sync(spark, base).where(F.col("sink_table").isin(*tables)).checkpoint()
+
+
+def dictionary_of(dim_rows: DataFrame) -> DataFrame:
+    """The code dictionary ``dic_code, dic_name`` from dimension rows."""
+    return dim_rows.where(F.col("sink_table") == "dim_base_dic").select(
+        F.col("row_key").alias("dic_code"), F.col("data")["dic_name"].alias("dic_name"))
+
+
+def provinces_of(dim_rows: DataFrame) -> DataFrame:
+    return dim_rows.where(F.col("sink_table") == "dim_base_province").select(
+        F.col("row_key").alias("province_id"), F.col("data")["name"].alias("province_name"))
+
+
 def dictionary(spark: SparkSession, base: str) -> DataFrame:
     """The code dictionary: ``dic_code, dic_name``."""
-    return dimension(spark, base, "dim_base_dic").select(
-        F.col("row_key").alias("dic_code"), F.col("data")["dic_name"].alias("dic_name"))
+    return dictionary_of(dim_sync(spark, base))
 
 
 def provinces(spark: SparkSession, base: str) -> DataFrame:
-    return dimension(spark, base, "dim_base_province").select(
-        F.col("row_key").alias("province_id"), F.col("data")["name"].alias("province_name"))
+    return provinces_of(dim_sync(spark, base))
 
 
 PRODUCT_TABLES = ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3",
@@ -74,17 +96,19 @@ PRODUCT_COLUMNS = ("sku_id", "sku_name", "spu_id", "spu_name", "tm_id", "tm_name
                    "category1_id", "category1_name")
 
 
-def flatten_products(dims: DataFrame) -> DataFrame:
+def flatten_products(dims: DataFrame, materialize: bool = True) -> DataFrame:
     """Flatten sku → spu, sku → brand, sku → category3 → category2 → category1.
 
     Every lookup is a left join by row key, so a missing level leaves itself and the
     levels above it null while keeping the sku. The six tables are catalogue-sized; the
-    planner broadcasts them once their measured size allows. Their rows are computed
-    once and checkpointed to the shared checkpoint folder, so the six lookups read one
-    materialized table instead of re-deriving the dimensions six times.
+    planner broadcasts them once their measured size allows. Unless the caller passes
+    materialized rows, they are computed once and checkpointed to the shared checkpoint
+    folder, so the six lookups read one table instead of re-deriving it six times.
     """
-    checkpoint_dir(dims.sparkSession)
-    product_dims = dims.where(F.col("sink_table").isin(*PRODUCT_TABLES)).checkpoint()
+    product_dims = dims.where(F.col("sink_table").isin(*PRODUCT_TABLES))
+    if materialize:
+        checkpoint_dir(dims.sparkSession)
+        product_dims = product_dims.checkpoint()
 
     def table(name):
         return product_dims.where(F.col("sink_table") == name).select("row_key", "data")

@@ -381,9 +381,11 @@ def convention_routing(spark: SparkSession, base: str, tables=DEFAULT_CONVENTION
 
 
 def routed_fact_rows(spark: SparkSession, base: str) -> DataFrame:
+    versions = dims.dim_rule_versions(spark, base)
+    tables = rule_ops.ruled_tables(versions, rule_ops.FACT_RULE_TABLE)
     ch = (change_plans.changes_of(spark, base, topics.SHOP_BINLOG)
-          .where(F.col("op").isin("insert", "update", "delete")))
-    routed = rule_ops.route_by_rules(ch, dims.dim_rule_versions(spark, base), rule_ops.FACT_RULE_TABLE,
+          .where(F.col("tbl").isin(*tables) & F.col("op").isin("insert", "update", "delete")))
+    routed = rule_ops.route_by_rules(ch, versions, rule_ops.FACT_RULE_TABLE,
                                      F.col("ts_raw") * F.lit(1000),
                                      [("tbl", "source_table"), ("op", "source_type")])
     return routed.select(F.col("rule_sink_table").alias("sink_table"), F.col("ts_raw").alias("ts"),

@@ -178,9 +178,11 @@ def province_order_window(spark: SparkSession, base: str) -> DataFrame:
 def brand_category_refund_window(spark: SparkSession, base: str) -> DataFrame:
     """Distinct refunded orders per user, brand and category; only the grouping keys
     are looked up before the window, the names after it."""
-    product = dims.flatten_products(dims.dim_sync(spark, base)).checkpoint()
+    dim_rows = dims.materialized_dimensions(spark, base, dims.PRODUCT_TABLES + ("dim_base_dic",))
+    product = dims.flatten_products(dim_rows, materialize=False)
     keys = product.select("sku_id", F.col("tm_id").alias("trademark_id"), "category3_id")
-    refunds = facts.order_refund_facts_rows(spark, base).join(keys, "sku_id", "left")
+    refund_rows = facts.order_refund_rows(facts.binlog(spark, base), dims.dictionary_of(dim_rows))
+    refunds = refund_rows.join(keys, "sku_id", "left")
     rows = _prepare(refunds, F.col("ts") * F.lit(1000), LARGE_MS, LARGE_MS)
     agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "user_id", "trademark_id", "category3_id")
            .agg(F.countDistinct("order_id").alias("refund_count")))

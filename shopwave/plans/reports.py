@@ -66,7 +66,8 @@ def daily_trade_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def province_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     ch = facts.binlog(spark, base)
-    dic = dims.dictionary(spark, base)
+    dim_rows = dims.materialized_dimensions(spark, base, ("dim_base_dic", "dim_base_province"))
+    dic = dims.dictionary_of(dim_rows)
     lines = facts.order_detail_rows(ch)
     cancels = facts.order_cancel_rows(ch, lines)
     pays = facts.payment_rows(ch, lines, dic)
@@ -88,7 +89,7 @@ def province_daily_sales(spark: SparkSession, base: str) -> DataFrame:
            .agg(F.countDistinct("order_id").alias("order_count"),
                 *[F.coalesce(F.sum(c), zero_money()).cast(MONEY).alias(c)
                   for c in ("order_amount", "cancel_amount", "paid_amount", "refund_amount")]))
-    return agg.join(dims.provinces(spark, base), "province_id", "left").select(
+    return agg.join(dims.provinces_of(dim_rows), "province_id", "left").select(
         "cur_date", "province_id", "province_name", "order_count", "order_amount", "cancel_amount",
         "paid_amount", "refund_amount")
 
@@ -96,7 +97,8 @@ def province_daily_sales(spark: SparkSession, base: str) -> DataFrame:
 def sku_daily_sales(spark: SparkSession, base: str) -> DataFrame:
     ch = facts.binlog(spark, base)
     lines = facts.order_detail_rows(ch)
-    refunds = facts.refund_payment_rows(ch, dims.dictionary(spark, base))
+    dim_rows = dims.materialized_dimensions(spark, base, dims.PRODUCT_TABLES + ("dim_base_dic",))
+    refunds = facts.refund_payment_rows(ch, dims.dictionary_of(dim_rows))
     parts = [
         lines.select(_day_of_seconds().alias("cur_date"), "sku_id", F.lit(1).cast("long").alias("order_lines"),
                      F.col("sku_num").alias("order_num"), F.col("split_total_amount").alias("order_amount"),
@@ -110,7 +112,8 @@ def sku_daily_sales(spark: SparkSession, base: str) -> DataFrame:
                 F.coalesce(F.sum("order_amount"), zero_money()).cast(MONEY).alias("order_amount"),
                 F.coalesce(F.sum("refund_num"), zero()).cast("long").alias("refund_num"),
                 F.coalesce(F.sum("refund_amount"), zero_money()).cast(MONEY).alias("refund_amount")))
-    product = dims.product_dim_flat(spark, base).select("sku_id", "sku_name", "tm_name", "category1_name")
+    product = dims.flatten_products(dim_rows, materialize=False).select(
+        "sku_id", "sku_name", "tm_name", "category1_name")
     return agg.join(product, "sku_id", "left").select(
         "cur_date", "sku_id", "sku_name", "tm_name", "category1_name", "order_lines", "order_num",
         "order_amount", "refund_num", "refund_amount")
