@@ -160,3 +160,55 @@ def current_dimensions(spark: SparkSession, store: str) -> DataFrame:
     """Current dimension rows from all stored cell events."""
     events = spark.read.parquet(os.path.join(store, "events"))
     return merge_ops.rows_from_events(events.drop("batch"), ["sink_table", "row_key"])
+
+
+# ---------------------------------------------------------------- keyed facts
+
+ORDER_LINE_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+
+
+def order_detail_upserts(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                         once: bool = True) -> StreamingQuery:
+    """Order lines as an upsert table keyed by line id, fed by the binlog stream.
+
+    Every micro-batch appends its order, line, activity and coupon inserts to a change
+    history partitioned by table, then recomputes only the lines the batch touches:
+    new lines, lines of newly arrived orders, and lines with newly arrived activities or
+    coupons. Their inputs are read from the history by key (semi-joins), so a line whose
+    order came earlier, or later, still joins it with no time bound. Lines are written
+    idempotently by batch id; readers take each id's latest version
+    (``sinks.read_upsert``).
+    """
+    from shopwave.plans import facts
+    from shopwave.streaming.sinks import write_batch
+
+    changes_path = os.path.join(out, "changes")
+    lines_path = os.path.join(out, "lines")
+    stream = cdc.from_maxwell(drop_redeliveries(read_topic_files(spark, folder)), topics.SHOP_BINLOG)
+    relevant = stream.where((F.col("db") == "shop") & (F.col("op") == "insert")
+                            & F.col("tbl").isin(*ORDER_LINE_TABLES))
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, changes_path, batch_id, partition_by=("tbl",))
+        history = batch.sparkSession.read.parquet(changes_path).drop("batch")
+        d = F.col("data")
+        key = F.col("k")
+        new_orders = batch.where(F.col("tbl") == "order_info").select(d["id"].alias("k"))
+        new_lines = batch.where(F.col("tbl") == "order_detail").select(d["id"].alias("k"))
+        new_extras = batch.where(F.col("tbl").isin("order_detail_activity", "order_detail_coupon")).select(
+            d["order_detail_id"].alias("k"))
+        details = history.where(F.col("tbl") == "order_detail")
+        touched = (details.join(new_orders.distinct(), d["order_id"] == key, "left_semi")
+                   .unionByName(details.join(new_lines.unionByName(new_extras).distinct(), d["id"] == key,
+                                             "left_semi")))
+        touched_ids = touched.select(d["id"].alias("k")).distinct()
+        touched_orders = touched.select(d["order_id"].alias("k")).distinct()
+        scope = (touched
+                 .unionByName(history.where(F.col("tbl") == "order_info")
+                              .join(touched_orders, d["id"] == key, "left_semi"))
+                 .unionByName(history.where(F.col("tbl").isin("order_detail_activity", "order_detail_coupon"))
+                              .join(touched_ids, d["order_detail_id"] == key, "left_semi")))
+        write_batch(facts.order_detail_rows(scope), lines_path, batch_id)
+
+    writer = relevant.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, once).start()

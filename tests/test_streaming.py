@@ -108,3 +108,23 @@ def test_page_view_windows_close_and_append(spark, tmp_path):
     _wait(jobs.page_view_windows(spark, str(inbox), out, ckpt))
     got = [(r.pv_ct, r.dur_sum) for r in spark.read.parquet(out).collect()]
     assert (2, 7) in got
+
+
+def test_order_line_upserts_resolve_latest_version(spark, tmp_path):
+    from shopwave.streaming.sinks import read_upsert
+    inbox = tmp_path / "binlog"
+    inbox.mkdir()
+    order = maxwell("order_info", "insert", T0, {"id": 1, "user_id": 5, "province_id": 3})
+    line = maxwell("order_detail", "insert", T0, {"id": 10, "order_id": 1, "sku_id": 4, "order_price": 2.5,
+                                                  "sku_num": 1, "split_total_amount": 2.5})
+    builders.write_topic(str(inbox), "part-0", [line], offsets=[0])
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _wait(jobs.order_detail_upserts(spark, str(inbox), out, ckpt))
+    builders.write_topic(str(inbox), "part-1", [order], offsets=[1])         # the order after its line
+    _wait(jobs.order_detail_upserts(spark, str(inbox), out, ckpt))
+    revised = maxwell("order_detail", "insert", T0 + 5, {"id": 10, "order_id": 1, "sku_id": 4, "order_price": 2.5,
+                                                         "sku_num": 2, "split_total_amount": 5.0})
+    builders.write_topic(str(inbox), "part-2", [revised], offsets=[2])
+    _wait(jobs.order_detail_upserts(spark, str(inbox), out, ckpt))
+    rows = read_upsert(spark, os.path.join(out, "lines"), ["id"]).collect()
+    assert [(r.id, r.user_id, r.sku_num) for r in rows] == [("10", "5", 2)]
