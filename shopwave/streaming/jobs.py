@@ -13,7 +13,11 @@ micro-batch without loss or duplicates:
   written once per window after it closes (append mode);
 * ``dim_sync``: per micro-batch, rules are re-read and each batch's latest cell events
   are stored by batch id; current dimensions merge all stored events, so a retried
-  batch overwrites its own events and nothing is applied twice.
+  batch overwrites its own events and nothing is applied twice;
+* ``order_detail_upserts``: order lines as an idempotent upsert table, recomputing only
+  the lines a batch touches from a keyed change history;
+* ``sku_order_windows``: windows aggregated first, emitted once closed, then named from
+  the current dimension rows inside ``foreachBatch``.
 
 Stream and batch agree when each key's records arrive in event-time order; a stream
 cannot revise what it already emitted (a device's new day is the first one seen).
@@ -212,3 +216,49 @@ def order_detail_upserts(spark: SparkSession, folder: str, out: str, checkpoint:
 
     writer = relevant.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
+
+
+# ---------------------------------------------------------------- windows with names
+
+LINE_SCHEMA = ("id string, order_id string, sku_id string, user_id string, province_id string, "
+               "order_price decimal(16,2), sku_num bigint, split_total_amount decimal(16,2), "
+               "split_activity_amount decimal(16,2), split_coupon_amount decimal(16,2), ts bigint")
+
+
+def sku_order_windows(spark: SparkSession, lines_folder: str, dims_store: str, out: str, checkpoint: str,
+                      size: str = "10 seconds", delay: str = "10 seconds", once: bool = True) -> StreamingQuery:
+    """Order amounts per sku and ten-second window from a stream of order lines.
+
+    Windows are aggregated first and emitted once, when the watermark passes their end;
+    only then does each micro-batch look up product names in the current dimension
+    rows (``current_dimensions`` of ``dims_store``), and write idempotently by batch id.
+    """
+    from shopwave.plans.metrics import SKU_PRODUCT_COLUMNS
+    from shopwave.streaming.sinks import write_batch
+
+    lines = spark.readStream.schema(LINE_SCHEMA).parquet(lines_folder)
+    money = "decimal(16,2)"
+    zero = F.lit(0).cast(money)
+    windows = (lines.withColumn("et", F.timestamp_seconds("ts")).withWatermark("et", delay)
+               .dropDuplicatesWithinWatermark(["id"])
+               .groupBy(F.window("et", size), "sku_id")
+               .agg(F.sum(F.col("order_price") * F.col("sku_num")).cast(money).alias("original_amount"),
+                    F.sum(F.coalesce("split_activity_amount", zero)).cast(money).alias("activity_reduce_amount"),
+                    F.sum(F.coalesce("split_coupon_amount", zero)).cast(money).alias("coupon_reduce_amount"),
+                    F.sum("split_total_amount").cast(money).alias("order_amount")))
+
+    def name_and_write(batch: DataFrame, batch_id: int) -> None:
+        product = dims.flatten_products(current_dimensions(batch.sparkSession, dims_store), materialize=False).select(
+            "sku_id", "sku_name", "spu_id", "spu_name", F.col("tm_id").alias("trademark_id"),
+            F.col("tm_name").alias("trademark_name"), "category1_id", "category1_name", "category2_id",
+            "category2_name", "category3_id", "category3_name")
+        named = batch.join(product, "sku_id", "left").select(
+            F.col("window.start").alias("stt"), F.col("window.end").alias("edt"),
+            shop_day_of_ms(F.unix_millis(F.col("window.start"))).alias("cur_date"), "sku_id",
+            *SKU_PRODUCT_COLUMNS, "original_amount", "activity_reduce_amount", "coupon_reduce_amount",
+            "order_amount")
+        write_batch(named, out, batch_id)
+
+    writer = (windows.writeStream.outputMode("append").foreachBatch(name_and_write)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, once).start()

@@ -128,3 +128,39 @@ def test_order_line_upserts_resolve_latest_version(spark, tmp_path):
     _wait(jobs.order_detail_upserts(spark, str(inbox), out, ckpt))
     rows = read_upsert(spark, os.path.join(out, "lines"), ["id"]).collect()
     assert [(r.id, r.user_id, r.sku_num) for r in rows] == [("10", "5", 2)]
+
+
+def test_sku_windows_aggregate_then_name(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from decimal import Decimal
+    rules = tmp_path / "rules"
+    rules.mkdir()
+    builders.write_topic(str(rules), topics.CONFIG_CHANGES, [debezium("table_process_dim", "r", (T0 - 60) * 1000, None, {
+        "source_table": "sku_info", "sink_table": "dim_sku_info", "sink_columns": "id,sku_name",
+        "sink_row_key": "id"})])
+    binlog, snap = tmp_path / "binlog", tmp_path / "snapshot"
+    binlog.mkdir()
+    snap.mkdir()
+    builders.write_topic(str(snap), "part-0", [])
+    builders.write_topic(str(binlog), "part-0", [maxwell("sku_info", "insert", T0, {"id": 4, "sku_name": "kettle"})])
+    store = str(tmp_path / "store")
+    _wait(jobs.dim_sync(spark, {topics.SHOP_SNAPSHOT: str(snap), topics.SHOP_BINLOG: str(binlog)}, str(rules),
+                        store, str(tmp_path / "dimckpt")))
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    # Made-up order lines: two in one window, one far later to close it.
+    table = pa.table({"id": ["1", "2", "3"], "order_id": ["1", "1", "2"], "sku_id": ["4", "4", "4"],
+                      "user_id": ["5", "5", "5"], "province_id": ["3", "3", "3"],
+                      "order_price": pa.array([Decimal("2.50")] * 3, pa.decimal128(16, 2)),
+                      "sku_num": pa.array([1, 2, 1], pa.int64()),
+                      "split_total_amount": pa.array([Decimal("2.50"), Decimal("5.00"), Decimal("2.50")], pa.decimal128(16, 2)),
+                      "split_activity_amount": pa.array([None] * 3, pa.decimal128(16, 2)),
+                      "split_coupon_amount": pa.array([None] * 3, pa.decimal128(16, 2)),
+                      "ts": pa.array([T0 + 1, T0 + 2, T0 + 600], pa.int64())})
+    pq.write_table(table, str(lines / "part-0.parquet"))
+    out = str(tmp_path / "windows")
+    _wait(jobs.sku_order_windows(spark, str(lines), store, out, str(tmp_path / "winckpt")))
+    rows = spark.read.parquet(out).collect()
+    assert [(r.sku_id, r.sku_name, r.original_amount, r.order_amount) for r in rows] == [
+        ("4", "kettle", Decimal("7.50"), Decimal("7.50"))]
