@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwave.session import checkpoint_dir
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -30,7 +32,11 @@ def with_watermark_state(rows: DataFrame, ts_ms: str = "ts_ms", partition: str =
     earlier offsets.
     """
     blk = F.floor(F.col(offset) / F.lit(block)).alias("_blk")
-    keyed = rows.withColumn("_blk", blk)
+    # The rows feed two branches (block maxima, and the in-block window); they are
+    # checkpointed to the shared checkpoint folder once, partitioned by block, so the
+    # work upstream is not done twice and the lineage stays short.
+    checkpoint_dir(rows.sparkSession)
+    keyed = rows.withColumn("_blk", blk).repartition(partition, "_blk").checkpoint()
     block_max = keyed.groupBy(partition, "_blk").agg(F.max(ts_ms).alias("_bmax"))
     prior = Window.partitionBy(partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     block_prefix = block_max.select(partition, "_blk", F.max("_bmax").over(prior).alias("_prefix"))

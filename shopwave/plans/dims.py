@@ -43,13 +43,17 @@ def merge_dimension_changes(routed: DataFrame) -> DataFrame:
                        F.col("op") == "delete")
 
 
-def dim_sync(spark: SparkSession, base: str) -> DataFrame:
+def dim_sync(spark: SparkSession, base: str, sink_tables=None) -> DataFrame:
     """Current rows of every rule-listed dimension: ``sink_table, row_key, data``.
 
     Only tables named by some dimension rule are read past their envelope, so the
     fact tables that dominate the binlog never have their row images parsed here.
+    ``sink_tables`` restricts the work to the rules that feed the listed dimensions.
     """
     versions = dim_rule_versions(spark, base)
+    if sink_tables is not None:
+        versions = versions.where((F.col("rule_table") != rule_ops.DIM_RULE_TABLE)
+                                  | F.col("sink_table").isin(*sink_tables))
     tables = rule_ops.ruled_tables(versions, rule_ops.DIM_RULE_TABLE)
     data_changes = (change_plans.shop_changes(spark, base, with_snapshot=True)
                     .where(F.col("tbl").isin(*tables) & F.col("op").isin(*DATA_OPS) & F.col("data").isNotNull()))
@@ -59,14 +63,14 @@ def dim_sync(spark: SparkSession, base: str) -> DataFrame:
 
 def dimension(spark: SparkSession, base: str, sink_table: str) -> DataFrame:
     """One dimension table's current rows."""
-    return dim_sync(spark, base).where(F.col("sink_table") == sink_table).select("row_key", "data")
+    return dim_sync(spark, base, (sink_table,)).where(F.col("sink_table") == sink_table).select("row_key", "data")
 
 
 def materialized_dimensions(spark: SparkSession, base: str, tables) -> DataFrame:
     """Current rows of the listed dimensions, computed once and checkpointed to the
     shared checkpoint folder, for jobs that look up several dimensions."""
     checkpoint_dir(spark)
-    return dim_sync(spark, base).where(F.col("sink_table").isin(*tables)).checkpoint()
+    return dim_sync(spark, base, tables).where(F.col("sink_table").isin(*tables)).checkpoint()
 
 
 def dictionary_of(dim_rows: DataFrame) -> DataFrame:
@@ -82,11 +86,11 @@ def provinces_of(dim_rows: DataFrame) -> DataFrame:
 
 def dictionary(spark: SparkSession, base: str) -> DataFrame:
     """The code dictionary: ``dic_code, dic_name``."""
-    return dictionary_of(dim_sync(spark, base))
+    return dictionary_of(dim_sync(spark, base, ("dim_base_dic",)))
 
 
 def provinces(spark: SparkSession, base: str) -> DataFrame:
-    return provinces_of(dim_sync(spark, base))
+    return provinces_of(dim_sync(spark, base, ("dim_base_province",)))
 
 
 PRODUCT_TABLES = ("dim_sku_info", "dim_spu_info", "dim_base_trademark", "dim_base_category3",
@@ -134,7 +138,7 @@ def flatten_products(dims: DataFrame, materialize: bool = True) -> DataFrame:
 
 
 def product_dim_flat(spark: SparkSession, base: str) -> DataFrame:
-    return flatten_products(dim_sync(spark, base))
+    return flatten_products(dim_sync(spark, base, PRODUCT_TABLES))
 
 
 def dim_row_counts(spark: SparkSession, base: str) -> DataFrame:
