@@ -85,3 +85,18 @@ def test_matches_reference_sql(spark, sf001, name):
     got = helpers.spark_rows(JOBS[name](spark, sf001))
     want = helpers.duck_rows(helpers.duck(sf001), sql)
     assert got == want, helpers.diff(got, want)
+
+
+ODD_CHECKS = ("dim_sync", "normalize_changes", "page_log", "traffic_window", "order_detail_facts",
+              "payment_success_facts", "session_summary")
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no table set with odd rows next to the scale folders")
+    sql = open(SQL_FILES[name]).read()
+    got = helpers.spark_rows(JOBS[name](spark, odd))
+    want = helpers.duck_rows(helpers.duck(odd), sql)
+    assert got == want, helpers.diff(got, want)
