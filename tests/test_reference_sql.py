@@ -9,7 +9,7 @@ import os
 import pytest
 
 import helpers
-from shopwave.plans import approx, archive_jobs, changes, dims, facts, keywords, logs, metrics, reports
+from shopwave.plans import approx, archive_jobs, changes, dims, facts, logs, metrics, reports
 
 PLANS_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "shopwave", "plans")
 
