@@ -173,3 +173,21 @@ def test_json_of_records_is_preserved(spark, sf001):
             parsed = json.loads(r.value)
             if not isinstance(parsed, dict):
                 raise ValueError("not an object")
+
+
+def test_backfill_replaces_only_its_days(spark, sf0001, tmp_path):
+    import datetime as dt
+    from shopwave.plans import backfill
+    out = str(tmp_path / "summaries")
+    name = "dws_user_user_register_window"
+    backfill.replace_days(spark, sf0001, out)
+    before = {r.cur_date: r.n for r in spark.read.parquet(os.path.join(out, name))
+              .groupBy("cur_date").count().withColumnRenamed("count", "n").collect()}
+    day = sorted(before)[0]
+    backfill.replace_days(spark, sf0001, out, first=day, last=day)
+    after = {r.cur_date: r.n for r in spark.read.parquet(os.path.join(out, name))
+             .groupBy("cur_date").count().withColumnRenamed("count", "n").collect()}
+    assert after == before
+    assert isinstance(day, dt.date)
+    summary = backfill.metric_backfill(spark, sf0001, first=day, last=day).collect()
+    assert summary and all(r.cur_date == day for r in summary)
