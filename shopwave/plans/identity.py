@@ -1,29 +1,13 @@
-"""Identity groups: devices and users linked by appearing in the same log record.
-
-Connected components by iterative minimum-label propagation with pointer jumping,
-entirely as DataFrame joins and aggregations:
-
-1. every node starts labelled with itself;
-2. each round, a node takes the smallest label among itself and its neighbours, and
-   then the label of its label (pointer jumping), which roughly halves the remaining
-   distance each round;
-3. rounds repeat until no label changes.
-
-Labels are checkpointed to the shared checkpoint folder every round, so lineage stays
-short and a lost executor recomputes one round only. Edges are deduplicated first; a
-hub node's many edges are spread by AQE's skew handling in the joins, and the per-node
-minimum is a partial aggregation.
-"""
+"""Identity groups: devices and users linked by appearing in the same log record, at any
+number of steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwave.operators.components import connected_components
 from shopwave.plans import logs
-from shopwave.session import checkpoint_dir
-
-MAX_ROUNDS = 64
 
 
 def link_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -37,33 +21,6 @@ def link_edges(spark: SparkSession, base: str) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, component`` where component is the smallest node text reachable."""
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among the node's neighbours' labels and its own.
-        neighbour = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                     .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "node"))
-        merged = (labels.join(neighbour, "node", "left")
-                  .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the label.
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = (merged.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def device_user_components(spark: SparkSession, base: str) -> DataFrame:
     comps = connected_components(link_edges(spark, base))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

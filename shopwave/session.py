@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "shopwave", master: str | None = None,
@@ -24,6 +26,7 @@ def build_session(app_name: str = "shopwave", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -35,19 +38,52 @@ def build_session(app_name: str = "shopwave", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when that setting is absent
-    (a laptop or a test) a fresh local folder is created and used.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session may go without:
+    there a fresh folder of this machine is used. On a cluster executors would not see
+    each other's files in it, so a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopwave-ckpt-"))
-    return sc.getCheckpointDir()
+    if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="shopwave-ckpt-")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir() or configured
+
+
+def _file_system(spark: SparkSession, folder: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Name a new folder for intermediate files inside the shared checkpoint folder. It
+    is deleted when the application ends."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/{uuid.uuid4().hex}"
+    path, fs = _file_system(spark, folder)
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back: later steps
+    neither recompute it nor depend on the executors that made it."""
+    folder = shared_folder(df.sparkSession)
+    df.write.parquet(f"{folder}/table")
+    out = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+    out._stored_folder = folder
+    return out
+
+
+def drop_stored(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the files of a table that ``stored`` returned, once nothing reads it."""
+    path, fs = _file_system(spark, df._stored_folder)
+    fs.delete(path, True)
 
 
 def table_path(base: str, name: str) -> str:
