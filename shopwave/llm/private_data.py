@@ -78,7 +78,8 @@ def _found(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("row", "certain", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap").cast("long") + F.length("hit")).over(order)
     placed = matches.repartition("row").withColumn("end", end).withColumn("start", F.col("end") - F.length("hit"))
-    return placed.withColumn("kind", F.when(~F.col("certain") | _valid(), F.col("kind"))).drop("at", "gap")
+    holds = ~F.col("certain") | _valid()
+    return placed.withColumns({c: F.when(holds, F.col(c)) for c in ("kind", "certain")}).drop("at", "gap")
 
 
 FEATURES = ("length", "digits", "letters", "capitals", "symbols", "turns", "clue")
