@@ -16,6 +16,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,15 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Documents in an identifiable language, all columns as they are. Texts without a
-    letter go."""
-    letters = F.col("text").rlike(r"\p{L}")
-    return docs.where(letters)
+    """Documents whose language can be told, all columns as they are. Profiles are learned
+    from the documents with a ``lang``. Null texts and texts without a letter go."""
+    compare = _compare(learn_profiles(docs))
+
+    def run(batches):
+        for batch in batches:
+            rows = pa.RecordBatch.from_arrays([pa.nulls(len(batch), pa.int64()), batch.column(at)], ["doc_id", "text"])
+            for found in compare([rows]):
+                yield batch.filter(pc.not_equal(found.column("lang_pred"), UNKNOWN))
+
+    at = docs.columns.index("text")
+    return docs.mapInArrow(run, docs.schema)
