@@ -2,18 +2,18 @@
 
 1. Every text becomes its set of shingle hashes. Texts with equal sets are one class,
    found by grouping on a digest of the set, so exact copies never form pairs.
-2. One-permutation hashing sketches a set: its hashes fall into bins by their leading
-   bits and each bin keeps its smallest. An empty bin borrows from a full bin picked at
+2. One-permutation hashing sketches a set: its hashes fall into bins by their size and
+   each bin keeps its smallest. An empty bin borrows from a full bin picked at
    random per bin, which keeps the sketch unbiased for small sets.
 3. Bins are joined into bands; classes that agree on a band share a bucket.
-4. In a bucket every class is compared with one centre only, so a bucket of n gives n
+4. In a bucket every class is compared with a centre only, so a bucket of n gives about n
    candidate edges, not n squared. Edges are confirmed on the full shingle sets.
 5. Confirmed classes merge. Buckets that still span several groups are searched again,
-   each with a centre drawn anew, until a turn confirms no further link. Linked texts
-   share a dozen buckets or more, so each turn gives a missed pair as many chances.
+   each with two centres drawn anew, until a turn confirms no further link. Linked texts
+   share about ten buckets or more, so each turn gives a missed pair as many chances.
 
-Two texts at the threshold of 0.8 miss each other in all 32 bands of 4 bins with a
-probability below one in ten million.
+Two texts at the threshold of 0.8 miss each other in all 40 bands of 6 bins with a
+probability of one in 200,000, and in a group any other link to it does as well.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from shopwave.llm.text import mix, shingle_sets
 from shopwave.operators.components import connected_components
 from shopwave.session import drop_stored, stored, table_path
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 40, 6
 _BINS = BANDS * ROWS
-_EDGES = np.arange(_BINS, dtype=np.uint64) << np.uint64(64 - 7)
+_EDGES = np.array([(i << 64) // _BINS for i in range(_BINS)], np.uint64)
 #: For every bin, all bins in an order of its own: an empty bin takes the first full one.
 _ORDERS = np.argsort(mix(np.arange(1, _BINS * _BINS + 1, dtype=np.uint64)).reshape(_BINS, _BINS), axis=1)
 
@@ -97,14 +97,14 @@ def _confirmed(percent: int):
     return run
 
 
-def _candidates(buckets: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """``member, centre`` for buckets that span several groups. The centre is a bucket's
-    smallest class in the first turn and changes with every later one."""
-    now = buckets.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
-    order = F.col("id") if turn == 0 else F.xxhash64("id", "bucket", F.lit(turn))
-    centres = (now.groupBy("bucket").agg(F.min_by(F.struct("id", "grp"), order).alias("c"), F.min("grp").alias("lo"), F.max("grp").alias("hi"))
-               .where(F.col("lo") != F.col("hi")).select("bucket", "c"))
-    pairs = now.join(centres, "bucket").where(F.col("grp") != F.col("c.grp"))
+def _candidates(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
+    """``member, centre`` for buckets that span several groups. The first turn takes a
+    bucket's smallest class as centre and, per member, only the smallest of its centres."""
+    now = buckets.withColumn("grp", F.col("id")) if groups is None else buckets.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+    orders = [F.col("id")] if turn == 0 else [F.xxhash64("id", "bucket", F.lit(2 * turn + i)) for i in range(2)]
+    centres = (now.groupBy("bucket").agg(F.array(*(F.min_by(F.struct("id", "grp"), o) for o in orders)).alias("centres"), F.min("grp").alias("lo"), F.max("grp").alias("hi"))
+               .where(F.col("lo") != F.col("hi")).select("bucket", "centres"))
+    pairs = now.join(centres, "bucket").select("id", "grp", F.explode(F.array_distinct("centres")).alias("c")).where(F.col("grp") != F.col("c.grp"))
     if turn == 0:
         return pairs.groupBy(F.col("id").alias("member")).agg(F.min("c.id").alias("centre"))
     return pairs.select(F.greatest("id", "c.id").alias("member"), F.least("id", "c.id").alias("centre")).distinct()
@@ -129,28 +129,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"))
 
-    groups = spark.createDataFrame([], "id long, grp long")
-    links = tested = None
-    turn = 0
+    groups, turn = None, 0
     while True:
         pairs = _candidates(buckets, groups, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["member", "centre"], "left_anti")
-        pairs = stored(pairs)
-        found = stored(pairs.join(sets.select(F.col("id").alias("member"), F.col("shingles").alias("left_set")), "member")
+        links = stored(pairs.join(sets.select(F.col("id").alias("member"), F.col("shingles").alias("left_set")), "member")
                        .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("right_set")), "centre")
                        .mapInArrow(_confirmed(percent), "member long, centre long"))
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        silent = found.isEmpty()
-        if silent and turn > 0:
-            break
-        if not silent:
-            links = found if links is None else links.unionByName(found)
+        if not links.isEmpty():
+            links = links if groups is None else links.unionByName(groups.select(F.col("id").alias("member"), F.col("grp").alias("centre")))
             groups = connected_components(links, "member", "centre").select(F.col("node").alias("id"), F.col("component").alias("grp"))
+        elif turn:
+            break
         turn += 1
     drop_stored(spark, sets)
     drop_stored(spark, buckets)
-    heads = classes.join(groups, "id", "left").select("digest", F.coalesce("grp", "id").alias("component_id"))
+    heads = classes.withColumn("grp", F.col("id")) if groups is None else classes.join(groups, "id", "left")
+    heads = heads.select("digest", F.coalesce("grp", "id").alias("component_id"))
     return (sketches.join(heads, "digest", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

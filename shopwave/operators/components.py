@@ -27,7 +27,7 @@ def _smallest_neighbour(pairs: DataFrame) -> DataFrame:
 def _star_round(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
     centre = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("least")).select(F.col("hi").alias("lo"), "least")
-    large = edges.join(centre, "lo").select("hi", F.col("least").alias("lo")).distinct()
+    large = edges.join(centre, "lo").select("hi", F.col("least").alias("lo"))
     least = _smallest_neighbour(large)
     moved = large.join(least, "hi").where(F.col("lo") != F.col("least")).select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
     return moved.unionByName(least.select("hi", F.col("least").alias("lo"))).distinct()
