@@ -12,6 +12,8 @@ from __future__ import annotations
 import numpy as np
 
 _WIDE = 2048
+#: Strings that are sorted plainly, mostly at the end of the recursion.
+_SHORT = 2048
 
 
 def _types(t: np.ndarray) -> np.ndarray:
@@ -95,8 +97,10 @@ def suffix_array(t: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of ``t`` (small non-negative integers) in order; a
     suffix that another one continues comes first."""
     n = len(t)
-    if n < 2:
-        return np.arange(n, dtype=np.int32)
+    if n <= _SHORT:
+        width = t.dtype.itemsize
+        plain = t.astype(t.dtype.newbyteorder(">")).tobytes()
+        return np.array(sorted(range(n), key=lambda i: plain[i * width:]), np.int32)
     small = _types(t)
     lms = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(np.int32)
     bounds = np.concatenate(([0], np.cumsum(np.bincount(t))))

@@ -45,7 +45,7 @@ def test_odd_texts(spark):
     rows = [(9, None, None), (1, "", ""), (2, line, ""), (3, line + "=", ""), (4, line * 9, ""), (5, "ab" * 60, ""), (6, "b" + "ab" * 60, ""),
             (7, "x" * 25 + "日本" * 30, ""), (8, "日本" * 30, ""), (10, "x" * 25 + "日本" * 30, "")]
     _check(spark, rows)
-    _check(spark, rows, 24)
+    _check(spark, rows, 32)
 
 
 def test_no_rows(spark):

@@ -7,6 +7,11 @@ import pytest
 
 from shopwave.llm.suffix_array import repeats_previous, suffix_array
 
+@pytest.fixture(autouse=True, params=[0, 2048])
+def short(request, monkeypatch):
+    monkeypatch.setattr("shopwave.llm.suffix_array._SHORT", max(1, request.param))
+
+
 TEXTS = [b"", b"a", b"aaaa", b"banana", b"abcabcabcabc", b"zyxw", b"mississippi" * 9, b"ab" * 40 + b"a" * 50]
 
 
