@@ -34,9 +34,23 @@ def quote_numbers(value: Column) -> Column:
     return F.translate(unmarked_strings, _OPEN + _CLOSE, '""')
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_one(value: Column, schema: str) -> Column:
+    """The text as an array of one struct or map; null unless it is exactly one JSON object.
+
+    A parser that is given an object stops at its closing brace. Inside brackets it has to
+    read to the end, so text after the object, or a second one, is found out.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{schema}>", _STRICT)
+    whole = F.filter(F.array(parsed), lambda p: (F.size(p) == 1) & F.get(p, F.lit(0)).isNotNull())
+    return F.get(whole, F.lit(0))  # the lambda keeps this to one parse
+
+
 def is_json_object(value: Column) -> Column:
-    """True when the text parses as a JSON object (arrays, scalars and junk are not)."""
-    return F.from_json(value, "map<string,string>").isNotNull()
+    """True when the text is one JSON object (arrays, scalars and junk are not)."""
+    return parse_one(value, "map<string,string>").isNotNull()
 
 
 def parse_exact(value: Column, schema: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwave.plans import metrics
+from shopwave.session import stored
 
 WINDOW_METRICS = {
     "dws_traffic_source_keyword_page_view_window": metrics.keyword_window,
@@ -50,16 +51,38 @@ def recompute(spark: SparkSession, base: str, first: dt.date | None = None,
 
 def replace_days(spark: SparkSession, base: str, out_dir: str, first: dt.date | None = None,
                  last: dt.date | None = None) -> None:
-    """Write the recomputed days into ``out_dir/<metric>``, replacing only those days."""
+    """Write the recomputed days into ``out_dir/<metric>``, replacing only those days. Days
+    of the range that have no rows any more leave the table."""
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         for name, rows in recompute(spark, base, first, last).items():
-            rows.write.mode("overwrite").partitionBy("cur_date").parquet(os.path.join(out_dir, name))
+            path, rows = os.path.join(out_dir, name), stored(rows)
+            rows.write.mode("overwrite").partitionBy("cur_date").parquet(path)
+            if _exists(spark, path):
+                _drop_emptied_days(spark, path, rows, first, last)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "cur_date=*"))
+    return found is not None and len(found) > 0
+
+
+def _drop_emptied_days(spark: SparkSession, path: str, rows: DataFrame, first: dt.date | None, last: dt.date | None) -> None:
+    """Dynamic overwriting leaves a day alone that got no rows; if there is one, the table
+    is written again without it."""
+    table = spark.read.schema(rows.schema).parquet(path)
+    emptied = _in_range(table.select("cur_date").distinct(), first, last).join(rows.select("cur_date").distinct(), "cur_date", "left_anti")
+    days = [r.cur_date for r in emptied.collect()]
+    if days:
+        rest = stored(table.where(~F.col("cur_date").isin(days)))
+        rest.write.option("partitionOverwriteMode", "static").mode("overwrite").partitionBy("cur_date").parquet(path)
+
+
 def metric_backfill(spark: SparkSession, base: str, first: dt.date | None = None,
                     last: dt.date | None = None) -> DataFrame:
     """What a backfill of the range writes: windows per metric and day."""

@@ -32,16 +32,16 @@ def forecast_next_day(daily: DataFrame) -> DataFrame:
         return daily.sparkSession.createDataFrame(
             [], "sku_id string, forecast_date date, forecast_amount decimal(16,2), moving_avg_7d decimal(16,2), "
                 "trend_per_day double, days_with_sales bigint")
-    recent = daily.where(F.col("cur_date") > F.date_sub(F.lit(last_day), LONG_DAYS)).withColumn(
-        "x", (F.lit(LONG_DAYS - 1) - F.datediff(F.lit(last_day), F.col("cur_date"))).cast("double"))
-    y = F.col("amount").cast("double")
+    placed = daily.withColumn("x", (F.lit(LONG_DAYS - 1) - F.datediff(F.lit(last_day), F.col("cur_date"))).cast("double"))
+    recent = F.col("x") >= 0
+    y = F.when(recent, F.col("amount").cast("double")).otherwise(0.0)
     n = float(LONG_DAYS)
     sx = sum(range(LONG_DAYS))
     sxx = sum(i * i for i in range(LONG_DAYS))
-    agg = recent.groupBy("sku_id").agg(
+    agg = placed.groupBy("sku_id").agg(
         F.sum(F.when(F.col("x") >= LONG_DAYS - SHORT_DAYS, y).otherwise(0.0)).alias("short_sum"),
         F.sum(y).alias("sy"), F.sum(F.col("x") * y).alias("sxy"),
-        F.count(F.lit(1)).alias("days_with_sales"))
+        F.count_if(recent).alias("days_with_sales"))
     slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(n * sxx - sx * sx)
     mean7 = F.col("short_sum") / F.lit(float(SHORT_DAYS))
     forecast = F.greatest(F.lit(0.0), mean7 + slope * F.lit((SHORT_DAYS + 1) / 2.0))

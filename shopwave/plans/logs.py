@@ -186,8 +186,9 @@ def hash_shard_layout(spark: SparkSession, base: str, n: int = 128,
 
 
 def write_sharded(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows partitioned by shard: one folder per shard, hot keys isolated."""
-    rows.repartition("shard").write.mode(mode).partitionBy("shard").parquet(path)
+    """Write rows partitioned by shard: one folder per shard, hot keys isolated. A large
+    shard is written by several tasks."""
+    rows.hint("rebalance", F.col("shard")).write.mode(mode).partitionBy("shard").parquet(path)
 
 
 def session_summary(spark: SparkSession, base: str) -> DataFrame:

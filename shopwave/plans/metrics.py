@@ -119,6 +119,17 @@ def cart_add_uu_window(spark: SparkSession, base: str) -> DataFrame:
     return _finish(agg, SMALL_MS, ["cart_add_uu_ct"])
 
 
+def favor_add_window(spark: SparkSession, base: str) -> DataFrame:
+    """Favourites added, and users adding their first of the day."""
+    favors = facts.routed_fact_rows(spark, base).where(F.col("sink_table") == "dwd_interaction_favor_add")
+    rows = _prepare(favors.withColumn("user_id", F.col("data")["user_id"]), F.col("ts") * F.lit(1000), SMALL_MS, SMALL_MS)
+    firsts = first_rows(rows.where(F.col("user_id").isNotNull()), ["user_id", "day"], ["ts_ms", "msg_offset"], ["w_ms", "is_late"])
+    both = (rows.select("w_ms", "is_late", F.lit(0).alias("first"))
+            .unionByName(firsts.select("w_ms", "is_late", F.lit(1).alias("first"))).where(~F.col("is_late")))
+    agg = both.groupBy("w_ms").agg(F.count_if(F.col("first") == 0).alias("favor_add_ct"), F.count_if(F.col("first") == 1).alias("favor_add_uu_ct"))
+    return _finish(agg, SMALL_MS, ["favor_add_ct", "favor_add_uu_ct"])
+
+
 def _unique_and_new(rows: DataFrame, unique_name: str, new_name: str) -> DataFrame:
     firsts = _daily_first_with_history(rows, "user_id")
     agg = (firsts.where(~F.col("is_late")).groupBy("w_ms")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwave.functions.shoptime import shop_day_of_ms
@@ -258,3 +258,30 @@ def payment_delay_summary(spark: SparkSession, base: str) -> DataFrame:
         F.max("delay").cast("long").alias("max_delay_s"),
         F.count(F.when(F.col("delay") > 900, 1)).alias("over_15_min"))
 
+
+
+def bought_together(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
+    """For each sku, the other skus most often ordered with it, for recommendations.
+
+    Skus meet within an order only, so pairs grow with the length of orders, not with a
+    sku's sales; they are counted before they are ranked."""
+    lines = facts.order_detail_facts(spark, base).where(F.col("sku_id").isNotNull() & F.col("order_id").isNotNull())
+    baskets = lines.select("order_id", "sku_id").distinct()
+    others = baskets.select("order_id", F.col("sku_id").alias("other_sku_id"))
+    pairs = (baskets.join(others, "order_id").where(F.col("sku_id") != F.col("other_sku_id"))
+             .groupBy("sku_id", "other_sku_id").agg(F.count(F.lit(1)).alias("orders")))
+    rank = F.row_number().over(Window.partitionBy("sku_id").orderBy(F.desc("orders"), "other_sku_id"))
+    holding = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("all_orders"))
+    return (pairs.withColumn("rank", rank).where(F.col("rank") <= top).join(holding, "sku_id")
+            .select("sku_id", "rank", "other_sku_id", "orders", (F.col("orders") / F.col("all_orders")).alias("share")))
+
+
+def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
+    """For the devices first seen on each day, how many come back on each later day."""
+    days = logs.page_log(spark, base).select("mid", shop_day_of_ms(F.col("ts")).alias("day")).distinct()
+    cohorts = days.groupBy("mid").agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
+    visits = cohorts.select("cohort_day", F.explode("days").alias("day"))
+    counts = visits.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_no")).agg(F.count(F.lit(1)).alias("visitors"))
+    size = F.max(F.when(F.col("day_no") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
+    return (counts.withColumn("cohort_size", size)
+            .select("cohort_day", "day_no", "cohort_size", "visitors", (F.col("visitors") / F.col("cohort_size")).alias("retention")))

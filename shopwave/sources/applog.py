@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwave.functions.json_text import parse_one
+
 COMMON_FIELDS = ("ar", "ba", "ch", "is_new", "md", "mid", "os", "sid", "uid", "vc")
 
 LOG_SCHEMA = (
@@ -34,9 +36,9 @@ def parse_records(messages: DataFrame) -> DataFrame:
     Text that is not a JSON object (junk, a byte-order mark, an array) parses to a
     record whose fields are all null. Columns whose name starts with ``_`` pass through.
     """
-    rec = F.from_json(F.col("value"), LOG_SCHEMA)
+    rec = parse_one(F.col("value"), f"struct<{LOG_SCHEMA}>")
     passthrough = [c for c in messages.columns if c.startswith("_")]
-    return messages.select("msg_offset", "msg_partition", *passthrough, F.inline(F.array(rec)))
+    return messages.select("msg_offset", "msg_partition", *passthrough, F.inline_outer(rec))
 
 
 def valid_records(records: DataFrame) -> DataFrame:

@@ -40,16 +40,18 @@ def archive_rows(messages: DataFrame) -> DataFrame:
 
 def write_archive(rows: DataFrame, path: str, roll_bytes: int = ROLL_BYTES) -> None:
     """Write one folder per day (``day=yyyyMMdd`` / ``day=error_bucket``); files roll at
-    about ``roll_bytes`` (record count derived from the mean message size)."""
+    about ``roll_bytes`` (record count derived from the mean message size). A large day is
+    written by several tasks."""
     mean = rows.agg(F.avg(F.length("value"))).first()[0] or 1.0
     per_file = max(1, int(roll_bytes // max(mean, 1.0)))
-    (rows.select("msg_offset", "value", "day").repartition("day").write.mode("append")
+    (rows.select("msg_offset", "value", "day").hint("rebalance", F.col("day")).write.mode("append")
      .option("maxRecordsPerFile", per_file).partitionBy("day").parquet(path))
 
 
 def read_day_range(spark: SparkSession, path: str, first: str, last: str) -> DataFrame:
     """Archived messages of the inclusive day range; ``error_bucket`` is never read."""
-    return (spark.read.parquet(path).where(F.col("day").between(first, last) & (F.col("day") != ERROR_BUCKET))
+    stored = spark.read.schema("msg_offset long, value string, day string").parquet(path)  # else days are read as numbers
+    return (stored.where(F.col("day").between(first, last) & (F.col("day") != ERROR_BUCKET))
             .select("msg_offset", "day", "value"))
 
 

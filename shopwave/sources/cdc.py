@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwave.functions.json_text import parse_exact
+from shopwave.functions.json_text import parse_exact, parse_one
 from shopwave.functions.money import decode_base64_decimal
 
 # Envelope fields are read with a plain parse (cheap, and filters on them are pushed
@@ -60,7 +60,7 @@ def _with_body(head: DataFrame, body_schema: str) -> DataFrame:
 
 def from_maxwell(messages: DataFrame, source: str) -> DataFrame:
     """Canonical changes from Maxwell-style messages (first deliveries expected)."""
-    h = F.from_json(F.col("value"), MAXWELL_HEAD)
+    h = F.get(parse_one(F.col("value"), f"struct<{MAXWELL_HEAD}>"), F.lit(0))
     head = (messages.select("msg_offset", "msg_partition", "value", h.alias("h"))
             .select("msg_offset", "msg_partition", "value",
                     F.col("h.database").alias("db"), F.col("h.table").alias("tbl"),
@@ -87,7 +87,7 @@ def _decode_money(image, tbl):
 
 def from_debezium(messages: DataFrame, source: str, decode_money: bool = True) -> DataFrame:
     """Canonical changes from Debezium-style messages (first deliveries expected)."""
-    h = F.from_json(F.col("value"), DEBEZIUM_HEAD)
+    h = F.get(parse_one(F.col("value"), f"struct<{DEBEZIUM_HEAD}>"), F.lit(0))
     head = (messages.select("msg_offset", "msg_partition", "value", h.alias("h"))
             .select("msg_offset", "msg_partition", "value",
                     F.col("h.source")["db"].alias("db"), F.col("h.source")["table"].alias("tbl"),
