@@ -75,26 +75,18 @@ def _sets(width: int):
             for a in range(0, len(batch), 256):
                 part = batch.slice(a, 256)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1), width)], pa.binary())],
+                    [part.column(0), pa.array([s.view(np.int64) for s in shingle_sets(part.column(1), width)], pa.list_(pa.int64()))],
                     ["id", "shingles"])
     return run
 
 
-def _confirmed(percent: int):
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left_set"), batch.column("right_set")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.concatenate((x, y))
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("member"), batch.column("centre")], ["member", "centre"]).filter(pa.array(keep, pa.bool_()))
-    return run
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets overlap enough."""
+    both = (pairs.join(sets.select(F.col("id").alias("member"), F.col("shingles").alias("left")), "member")
+            .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("right")), "centre"))
+    shared, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
+    alike = 100 * F.least(F.size("left"), F.size("right")) >= percent * F.greatest(F.size("left"), F.size("right"))
+    return both.where(alike).where((100 + percent) * shared >= percent * sizes).select("member", "centre")
 
 
 def _candidates(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
@@ -127,14 +119,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = keyed.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("bucket")
     buckets = stored(keyed.join(shared, "bucket", "left_semi"))
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles binary"))
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
 
     groups, turn = None, 0
     while True:
         pairs = _candidates(buckets, groups, turn)
-        links = stored(pairs.join(sets.select(F.col("id").alias("member"), F.col("shingles").alias("left_set")), "member")
-                       .join(sets.select(F.col("id").alias("centre"), F.col("shingles").alias("right_set")), "centre")
-                       .mapInArrow(_confirmed(percent), "member long, centre long"))
+        links = stored(_confirmed(pairs, sets, percent))
         if not links.isEmpty():
             links = links if groups is None else links.unionByName(groups.select(F.col("id").alias("member"), F.col("grp").alias("centre")))
             groups = connected_components(links, "member", "centre").select(F.col("node").alias("id"), F.col("component").alias("grp"))
