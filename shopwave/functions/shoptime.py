@@ -26,11 +26,6 @@ def shop_day_of_ms(ms, offset_hours: int = SHOP_OFFSET_HOURS) -> Column:
     return F.date_from_unix_date(F.floor(shifted / F.lit(MS_PER_DAY)).cast("int"))
 
 
-def shop_day_of_ts(ts, offset_hours: int = SHOP_OFFSET_HOURS) -> Column:
-    """Calendar date in the shop's zone of a TIMESTAMP instant."""
-    return shop_day_of_ms(F.unix_millis(_c(ts)), offset_hours)
-
-
 def ms_to_wall_text(ms, offset_hours: int = 0) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` wall-clock text at a fixed offset.
 
@@ -48,12 +43,3 @@ def wall_text_to_ts(text, offset_hours: int = SHOP_OFFSET_HOURS) -> Column:
     sign = "+" if offset_hours >= 0 else "-"
     suffix = f" {sign}{abs(offset_hours):02d}:00"
     return F.try_to_timestamp(F.concat(_c(text), F.lit(suffix)), F.lit(WALL_FORMAT + " XXX"))
-
-
-def ms_to_ts(ms) -> Column:
-    """Epoch milliseconds to a TIMESTAMP instant."""
-    return F.timestamp_millis(_c(ms).cast("long"))
-
-
-def seconds_to_ms(seconds) -> Column:
-    return _c(seconds).cast("long") * F.lit(1000)

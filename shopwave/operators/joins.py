@@ -19,12 +19,3 @@ def broadcast_if_small(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     if side.limit(limit + 1).count() <= limit:
         return F.broadcast(side)
     return side
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition treating nulls as equal on every key."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

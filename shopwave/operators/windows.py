@@ -13,14 +13,6 @@ from shopwave.functions.shoptime import SHOP_OFFSET_HOURS, shop_day_of_ms
 from shopwave.operators.lateness import window_start_ms
 
 
-def window_labels(ts_ms: str, size_ms: int, offset_hours: int = SHOP_OFFSET_HOURS) -> list[Column]:
-    """``stt``, ``edt`` (TIMESTAMP) and ``cur_date`` (DATE) for the window of ``ts_ms``."""
-    start = window_start_ms(ts_ms, size_ms)
-    return [F.timestamp_millis(start.cast("long")).alias("stt"),
-            F.timestamp_millis((start + F.lit(size_ms)).cast("long")).alias("edt"),
-            shop_day_of_ms(start, offset_hours).alias("cur_date")]
-
-
 def window_start_col(ts_ms: str, size_ms: int) -> Column:
     return window_start_ms(ts_ms, size_ms).cast("long").alias("w_ms")
 

@@ -5,8 +5,7 @@
   duplicates rows.
 * Upsert tables keep every batch's rows and resolve the current version of each key on
   read (the row with the largest ``(batch, order)``), which makes the write idempotent
-  and the table correct whatever the batch boundaries were. ``compact`` rewrites the
-  current versions into a single new batch folder range when the history grows.
+  and the table correct whatever the batch boundaries were.
 """
 
 from __future__ import annotations
@@ -25,13 +24,6 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, partition_by: Sequen
     writer.parquet(os.path.join(path, f"batch={batch_id}"))
 
 
-def upsert_writer(path: str, partition_by: Sequence[str] = ()):
-    """A ``foreachBatch`` function appending each batch idempotently to an upsert table."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id, partition_by)
-    return write
-
-
 def read_upsert(spark: SparkSession, path: str, keys: Sequence[str], order: str = "msg_offset") -> DataFrame:
     """Current version of every key: the row of the latest batch, then largest ``order``."""
     rows = spark.read.parquet(path)
