@@ -18,22 +18,29 @@ from pyspark.sql import functions as F
 # JSON number token (no leading zeros, so text that is not valid JSON stays invalid).
 _STRING_TOKEN = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'
 _NUMBER_TOKEN = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_FRACTION_TOKEN = r"(-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+))"
 _OPEN = "\u0001"
 _CLOSE = "\u0002"
 
 
-def quote_numbers(value: Column) -> Column:
+def quote_numbers(value: Column, token: str = _NUMBER_TOKEN) -> Column:
     """Rewrite JSON text so that every bare number becomes a string with the same text.
 
     Each match is wrapped as ``<string token> OPEN CLOSE`` or ``OPEN <number> CLOSE``;
     the empty ``OPEN CLOSE`` pairs left behind string tokens are removed and the
     remaining markers become quotes.
     """
-    marked = F.regexp_replace(value, _STRING_TOKEN + "|" + _NUMBER_TOKEN, "$1" + _OPEN + "$2" + _CLOSE)
+    marked = F.regexp_replace(value, _STRING_TOKEN + "|" + token, "$1" + _OPEN + "$2" + _CLOSE)
     unmarked_strings = F.regexp_replace(marked, _OPEN + _CLOSE, "")
     return F.translate(unmarked_strings, _OPEN + _CLOSE, '""')
 
 
+def quote_fractions(value: Column) -> Column:
+    """Like ``quote_numbers`` for numbers with a fraction or exponent only; whole numbers
+    survive parsing as they are. Texts without such a number are not rewritten."""
+    return F.when(value.rlike(r"[:,\[]\s*-?\d+[.eE]"), quote_numbers(value, _FRACTION_TOKEN)).otherwise(value)
+
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,30 @@ def merge_cells(changes: DataFrame, keys: Sequence[str], order: Column, cells: C
     in one place.
     """
     return rows_from_events(cell_events(changes, keys, order, cells, delete), keys)
+
+
+def cell_history(changes: DataFrame, keys: Sequence[str], order: Column, time: Column, cells: Column,
+                 delete: Column, columns: Sequence[str]) -> DataFrame:
+    """Every state that ``merge_cells`` would have held at the end of some second, with the
+    seconds ``valid_from`` and ``valid_to`` (null while current) between which it held.
+
+    ``columns`` are the cells to follow. A key's changes are read in order with running values
+    per cell, so a long history is sorted, and spilled if need be, but never held whole.
+    Changes that leave a row as it was start no state.
+    """
+    until_now = (Window.unboundedPreceding, Window.currentRow)
+    by_key = Window.partitionBy(*keys).orderBy("_ord")
+    rows = (changes.select(*keys, order.alias("_ord"), time.alias("valid_from"), delete.alias("_gone"), cells.alias("_cells"))
+            .withColumn("_life", F.count_if("_gone").over(by_key.rowsBetween(*until_now))))
+    in_life = Window.partitionBy(*keys, "_life").orderBy("_ord").rowsBetween(*until_now)
+    put = F.when(~F.col("_gone"), F.col("_cells"))
+    running = rows.select("*", *[F.last(put[c], ignorenulls=True).over(in_life).alias(f"_cell_{i}") for i, c in enumerate(columns)])
+    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(f"_cell_{i}").alias("value")) for i, c in enumerate(columns)])
+    state = F.when(~F.col("_gone"), F.filter(entries, lambda e: e["value"].isNotNull()))
+    by_time = Window.partitionBy(*keys).orderBy("valid_from")
+    seconds = (running.select(*keys, "_ord", "valid_from", state.alias("_state"))
+               .withColumn("_next", F.lead("valid_from").over(by_key))
+               .where(F.col("_next").isNull() | (F.col("_next") != F.col("valid_from"))))
+    turns = seconds.withColumn("_before", F.lag("_state").over(by_time)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return (turns.withColumn("valid_to", F.lead("valid_from").over(by_time)).where(F.col("_state").isNotNull())
+            .select(*keys, F.map_from_entries("_state").alias("data"), "valid_from", "valid_to"))

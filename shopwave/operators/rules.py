@@ -76,6 +76,12 @@ def ruled_tables(versions: DataFrame, rule_table: str) -> list[str]:
     return sorted(r.source_table for r in rows)
 
 
+def stored_columns(versions: DataFrame, rule_table: str) -> list[str]:
+    """All column names that some version of ``rule_table`` stores (configuration-sized)."""
+    names = versions.where(F.col("rule_table") == rule_table).select(F.explode(F.split("sink_columns", ",")).alias("name"))
+    return sorted(r.name for r in names.distinct().collect())
+
+
 def keep_listed_columns(data: Column, sink_columns: Column) -> Column:
     """The entries of ``data`` whose key is named in the comma list (exact names)."""
     names = F.split(sink_columns, ",")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from shopwave.sources import cdc, topics
 
-MAXWELL_SOURCES = (topics.SHOP_SNAPSHOT, topics.SHOP_BINLOG)
-DEBEZIUM_SOURCES = (topics.OUTLET_CDC, topics.CONFIG_CHANGES)
+MAXWELL_SOURCES = (topics.SHOP_SNAPSHOT, topics.SHOP_BINLOG, topics.COUPON_BINLOG)
 
 SHOP_DB = "shop"
 
@@ -46,7 +45,7 @@ def normalize_changes(spark: SparkSession, base: str) -> DataFrame:
 
 def shop_changes(spark: SparkSession, base: str, with_snapshot: bool = False) -> DataFrame:
     """Canonical changes of the ``shop`` database (binlog, optionally the initial load)."""
-    sources = MAXWELL_SOURCES if with_snapshot else (topics.SHOP_BINLOG,)
+    sources = (topics.SHOP_SNAPSHOT, topics.SHOP_BINLOG) if with_snapshot else (topics.SHOP_BINLOG,)
     return canonical_changes(spark, base, sources).where(F.col("db") == SHOP_DB)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopwave.functions.money import to_money
 from shopwave.operators import rules as rule_ops
-from shopwave.operators.merge import latest_rows, merge_cells
+from shopwave.operators.merge import cell_history, latest_rows, merge_cells
 from shopwave.plans import changes as change_plans
 from shopwave.session import checkpoint_dir
 from shopwave.sources import cdc, topics
@@ -43,6 +43,13 @@ def merge_dimension_changes(routed: DataFrame) -> DataFrame:
                        F.col("op") == "delete")
 
 
+def _routed_changes(spark: SparkSession, base: str, versions: DataFrame) -> DataFrame:
+    tables = rule_ops.ruled_tables(versions, rule_ops.DIM_RULE_TABLE)
+    data_changes = (change_plans.shop_changes(spark, base, with_snapshot=True)
+                    .where(F.col("tbl").isin(*tables) & F.col("op").isin(*DATA_OPS) & F.col("data").isNotNull()))
+    return routed_dim_changes(data_changes, versions)
+
+
 def dim_sync(spark: SparkSession, base: str, sink_tables=None) -> DataFrame:
     """Current rows of every rule-listed dimension: ``sink_table, row_key, data``.
 
@@ -54,11 +61,18 @@ def dim_sync(spark: SparkSession, base: str, sink_tables=None) -> DataFrame:
     if sink_tables is not None:
         versions = versions.where((F.col("rule_table") != rule_ops.DIM_RULE_TABLE)
                                   | F.col("sink_table").isin(*sink_tables))
-    tables = rule_ops.ruled_tables(versions, rule_ops.DIM_RULE_TABLE)
-    data_changes = (change_plans.shop_changes(spark, base, with_snapshot=True)
-                    .where(F.col("tbl").isin(*tables) & F.col("op").isin(*DATA_OPS) & F.col("data").isNotNull()))
-    routed = routed_dim_changes(data_changes, versions)
-    return merge_dimension_changes(routed)
+    return merge_dimension_changes(_routed_changes(spark, base, versions))
+
+
+def dim_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every past state of each dimension row with the time span it was valid, so that facts
+    can be read with the names and prices of their time."""
+    versions = dim_rule_versions(spark, base)
+    columns = rule_ops.stored_columns(versions, rule_ops.DIM_RULE_TABLE)
+    history = cell_history(_routed_changes(spark, base, versions), ["sink_table", "row_key"], cdc.order_key(),
+                           F.col("ts_raw"), F.col("cells"), F.col("op") == "delete", columns)
+    return history.select("sink_table", "row_key", "data", F.timestamp_seconds("valid_from").alias("valid_from"),
+                          F.timestamp_seconds("valid_to").alias("valid_to"))
 
 
 def dimension(spark: SparkSession, base: str, sink_table: str) -> DataFrame:

@@ -21,6 +21,7 @@ from shopwave.functions.shoptime import ms_to_wall_text
 from shopwave.operators import rules as rule_ops
 from shopwave.plans import changes as change_plans
 from shopwave.plans import dims
+from shopwave.session import stored
 from shopwave.sources import topics
 
 PAY_AFTER_LINE_S = 900  # a payment may precede its order line by at most 15 minutes
@@ -55,8 +56,19 @@ def binlog(spark: SparkSession, base: str) -> DataFrame:
     return change_plans.shop_changes(spark, base)
 
 
+def landed_binlog(spark: SparkSession, base: str, *tables: str) -> DataFrame:
+    """Changes of the listed tables, written once to the shared folder with one partition
+    per table. A job that joins several tables then reads the topic, removes redeliveries
+    and parses row images once, not once per joined table."""
+    return stored(binlog(spark, base).where(F.col("tbl").isin(*tables)), partition_by=("tbl",))
+
+
 # ---------------------------------------------------------------- order lines
 
+LINE_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+REFUND_TABLES = ("order_refund_info", "order_info")
+REFUND_PAYMENT_TABLES = ("refund_payment", "order_refund_info", "order_info")
+
 ORDER_DETAIL_COLUMNS = ("id", "order_id", "sku_id", "user_id", "province_id", "activity_id",
                         "activity_rule_id", "coupon_id", "sku_name", "order_price", "sku_num",
                         "create_time", "split_total_amount", "split_activity_amount",
@@ -97,7 +109,7 @@ def order_detail_rows(ch: DataFrame) -> DataFrame:
 
 
 def order_detail_facts_rows(spark: SparkSession, base: str) -> DataFrame:
-    return order_detail_rows(binlog(spark, base))
+    return order_detail_rows(landed_binlog(spark, base, *LINE_TABLES))
 
 
 def order_detail_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -133,7 +145,7 @@ def order_cancel_rows(ch: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def order_cancel_facts(spark: SparkSession, base: str) -> DataFrame:
-    ch = binlog(spark, base)
+    ch = landed_binlog(spark, base, *LINE_TABLES)
     return order_cancel_rows(ch, order_detail_rows(ch)).select(*ORDER_CANCEL_COLUMNS)
 
 
@@ -177,7 +189,7 @@ def payment_rows(ch: DataFrame, lines: DataFrame, dic: DataFrame) -> DataFrame:
 
 
 def payment_success_rows(spark: SparkSession, base: str) -> DataFrame:
-    ch = binlog(spark, base)
+    ch = landed_binlog(spark, base, *LINE_TABLES, "payment_info")
     return payment_rows(ch, order_detail_rows(ch), dims.dictionary(spark, base))
 
 
@@ -225,7 +237,7 @@ def order_refund_rows(ch: DataFrame, dic: DataFrame) -> DataFrame:
 
 
 def order_refund_facts_rows(spark: SparkSession, base: str) -> DataFrame:
-    return order_refund_rows(binlog(spark, base), dims.dictionary(spark, base))
+    return order_refund_rows(landed_binlog(spark, base, *REFUND_TABLES), dims.dictionary(spark, base))
 
 
 def order_refund_facts(spark: SparkSession, base: str) -> DataFrame:
@@ -263,13 +275,33 @@ def refund_payment_rows(ch: DataFrame, dic: DataFrame) -> DataFrame:
 
 
 def refund_payment_facts_rows(spark: SparkSession, base: str) -> DataFrame:
-    return refund_payment_rows(binlog(spark, base), dims.dictionary(spark, base))
+    return refund_payment_rows(landed_binlog(spark, base, *REFUND_PAYMENT_TABLES), dims.dictionary(spark, base))
 
 
 def refund_payment_facts(spark: SparkSession, base: str) -> DataFrame:
     return refund_payment_facts_rows(spark, base).select(*REFUND_PAYMENT_COLUMNS)
 
 
+# ---------------------------------------------------------------- coupons
+
+def coupon_use_facts(spark: SparkSession, base: str) -> DataFrame:
+    """Coupons received, used in an order and paid for, one row per event.
+
+    A coupon handed back, a longer expiry and a deletion are no events. A coupon that is used
+    again after it was handed back gives a further row."""
+    ch = change_plans.canonical_changes(spark, base, (topics.SHOP_BINLOG, topics.COUPON_BINLOG))
+    ch = table_changes(ch.where(F.col("db") == change_plans.SHOP_DB), "coupon_use", "insert", "update")
+    moved = (F.col("op") == "update") & old("coupon_status").isNotNull()
+    event = (F.when(F.col("op") == "insert", "receipt")
+             .when(moved & (d("coupon_status") == "1402"), "use")
+             .when(moved & (d("coupon_status") == "1403"), "payment"))
+    time = (F.when(F.col("event") == "receipt", d("get_time")).when(F.col("event") == "use", d("using_time"))
+            .otherwise(d("used_time")))
+    return (ch.withColumn("event", event).where(F.col("event").isNotNull())
+            .select("event", *[d(c).alias(c) for c in ("id", "coupon_id", "user_id", "order_id")],
+                    time.alias("event_time"), F.substring(time, 1, 10).alias("date_id"), F.col("ts_raw").alias("ts")))
+
+
 # ---------------------------------------------------------------- comments and carts
 
 COMMENT_COLUMNS = ("id", "user_id", "nick_name", "sku_id", "spu_id", "order_id", "appraise_code",

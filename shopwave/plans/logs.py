@@ -125,9 +125,13 @@ def display_log(spark: SparkSession, base: str) -> DataFrame:
                     F.col("d")["pos_id"].alias("pos_id"), F.col("d")["pos_seq"].alias("pos_seq"), "ts"))
 
 
+def pages_with_arrays(spark: SparkSession, base: str) -> DataFrame:
+    """Page records with their ``displays`` and ``actions``, the new-visitor flag as sent."""
+    return _page_rows(parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")))
+
+
 def action_log(spark: SparkSession, base: str) -> DataFrame:
-    pages = _page_rows(parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")))
-    return (pages.select("msg_offset", "mid", "sid", "uid", "page_id", "ts",
+    return (pages_with_arrays(spark, base).select("msg_offset", "mid", "sid", "uid", "page_id", "ts",
                          F.posexplode("actions").alias("pos", "a"))
             .select("msg_offset", F.col("pos").cast("int").alias("pos"), "mid", "sid", "uid", "page_id",
                     F.col("a")["action_id"].alias("action_id"), F.col("a")["item"].alias("item"),

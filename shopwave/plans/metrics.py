@@ -192,7 +192,7 @@ def brand_category_refund_window(spark: SparkSession, base: str) -> DataFrame:
     dim_rows = dims.materialized_dimensions(spark, base, dims.PRODUCT_TABLES + ("dim_base_dic",))
     product = dims.flatten_products(dim_rows, materialize=False)
     keys = product.select("sku_id", F.col("tm_id").alias("trademark_id"), "category3_id")
-    refund_rows = facts.order_refund_rows(facts.binlog(spark, base), dims.dictionary_of(dim_rows))
+    refund_rows = facts.order_refund_rows(facts.landed_binlog(spark, base, *facts.REFUND_TABLES), dims.dictionary_of(dim_rows))
     refunds = refund_rows.join(keys, "sku_id", "left")
     rows = _prepare(refunds, F.col("ts") * F.lit(1000), LARGE_MS, LARGE_MS)
     agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "user_id", "trademark_id", "category3_id")

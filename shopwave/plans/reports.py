@@ -65,7 +65,7 @@ def daily_trade_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def province_daily_sales(spark: SparkSession, base: str) -> DataFrame:
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, "payment_info", *facts.REFUND_PAYMENT_TABLES)
     dim_rows = dims.materialized_dimensions(spark, base, ("dim_base_dic", "dim_base_province"))
     dic = dims.dictionary_of(dim_rows)
     lines = facts.order_detail_rows(ch)
@@ -95,7 +95,7 @@ def province_daily_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sku_daily_sales(spark: SparkSession, base: str) -> DataFrame:
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, *facts.REFUND_PAYMENT_TABLES)
     lines = facts.order_detail_rows(ch)
     dim_rows = dims.materialized_dimensions(spark, base, dims.PRODUCT_TABLES + ("dim_base_dic",))
     refunds = facts.refund_payment_rows(ch, dims.dictionary_of(dim_rows))
@@ -121,7 +121,7 @@ def sku_daily_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def order_lifecycle(spark: SparkSession, base: str) -> DataFrame:
     """One row per created order with its payment, cancellation, refunds and last status."""
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, "payment_info", *facts.REFUND_PAYMENT_TABLES)
     d = facts.d
     orders = facts.latest_by_key(
         facts.table_changes(ch, "order_info", "insert").select(
@@ -162,7 +162,7 @@ def cart_to_order_conversion(spark: SparkSession, base: str) -> DataFrame:
     Each (day, sku, user) is reduced once with flags for cart and order activity, so
     the conversion needs no join between the two facts.
     """
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, "cart_info")
     carts = facts.cart_add_rows(ch).select(_day_of_seconds().alias("cur_date"), "sku_id", "user_id",
                                            F.lit(1).alias("c"), F.lit(0).alias("o"), F.col("sku_num").alias("q"))
     lines = facts.order_detail_rows(ch).select(_day_of_seconds().alias("cur_date"), "sku_id", "user_id",
@@ -181,7 +181,7 @@ def user_activity_profile(spark: SparkSession, base: str) -> DataFrame:
     pages = logs.page_rows(spark, base)
     logins = pages.where(F.col("uid").isNotNull()
                          & (F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")))
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, "payment_info", "cart_info")
     lines = facts.order_detail_rows(ch)
     pays = facts.payment_rows(ch, lines, dims.dictionary(spark, base))
     null_day = F.lit(None).cast("date")
@@ -207,7 +207,7 @@ def user_activity_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def brand_refund_rate(spark: SparkSession, base: str) -> DataFrame:
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, "order_refund_info")
     d = facts.d
     lines = facts.order_detail_rows(ch)
     refunded_keys = (facts.table_changes(ch, "order_refund_info", "insert")
@@ -242,7 +242,7 @@ def promotion_daily_usage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_delay_summary(spark: SparkSession, base: str) -> DataFrame:
-    ch = facts.binlog(spark, base)
+    ch = facts.landed_binlog(spark, base, "order_info", "payment_info")
     d = facts.d
     orders = facts.latest_by_key(
         facts.table_changes(ch, "order_info", "insert").select(
@@ -285,3 +285,66 @@ def visitor_retention(spark: SparkSession, base: str) -> DataFrame:
     size = F.max(F.when(F.col("day_no") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_day"))
     return (counts.withColumn("cohort_size", size)
             .select("cohort_day", "day_no", "cohort_size", "visitors", (F.col("visitors") / F.col("cohort_size")).alias("retention")))
+
+
+FUNNEL_COUNTS = ("displays", "detail_views", "cart_adds", "order_lines", "paid_lines")
+
+
+def sku_daily_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per sku and day: times shown, viewed, put in a cart, ordered and paid.
+
+    Every step counts on its own day, so the steps of one purchase may lie on different days.
+    The log is read once for both exposures and views."""
+    pages = logs.pages_with_arrays(spark, base)
+    shown = F.transform(F.filter("displays", lambda x: x["item_type"] == "sku_id"),
+                        lambda x: F.struct(F.lit("displays").alias("step"), x["item"].alias("sku_id")))
+    viewed = F.when((F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id"),
+                    F.array(F.struct(F.lit("detail_views").alias("step"), F.col("item").alias("sku_id"))))
+    none = F.array().cast("array<struct<step:string,sku_id:string>>")
+    seen = (pages.select("ts", "mid", F.inline(F.concat(F.coalesce(shown, none), F.coalesce(viewed, none))))
+            .select(shop_day_of_ms(F.col("ts")).alias("cur_date"), "sku_id", "step",
+                    F.when(F.col("step") == "detail_views", F.col("mid")).alias("viewer"), zero_money().alias("paid")))
+    ch = facts.landed_binlog(spark, base, *facts.LINE_TABLES, "payment_info", "cart_info")
+    lines = facts.order_detail_rows(ch)
+    bought = [(facts.cart_add_rows(ch), "cart_adds", zero_money()), (lines, "order_lines", zero_money()),
+              (facts.payment_rows(ch, lines, dims.dictionary(spark, base)), "paid_lines", F.col("split_total_amount"))]
+    steps = [rows.select(_day_of_seconds().alias("cur_date"), "sku_id", F.lit(step).alias("step"),
+                         F.lit(None).cast("string").alias("viewer"), paid.alias("paid")) for rows, step, paid in bought]
+    count = {c: F.count_if(F.col("step") == c).alias(c) for c in FUNNEL_COUNTS}
+    return (_union([seen, *steps]).where(F.col("sku_id").isNotNull()).groupBy("cur_date", "sku_id")
+            .agg(count["displays"], count["detail_views"], F.countDistinct("viewer").alias("viewers"), count["cart_adds"],
+                 count["order_lines"], count["paid_lines"],
+                 F.coalesce(F.sum("paid"), zero_money()).cast(MONEY).alias("paid_amount")))
+
+
+def order_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose lines, payments or refunds do not add up, or that were never inserted:
+    signs of lost messages and booking errors."""
+    d, old = facts.d, facts.old
+    ch = facts.landed_binlog(spark, base, "order_info", "order_detail", "payment_info", "refund_payment")
+    orders = facts.latest_by_key(
+        facts.table_changes(ch, "order_info", "insert").select(d("id").alias("id"), facts.to_money(d("total_amount")).alias("amount"), "msg_offset"),
+        F.col("id"), ["amount"]).withColumnRenamed("_k", "order_id")
+    lines = facts.latest_by_key(
+        facts.table_changes(ch, "order_detail", "insert").select(
+            d("id").alias("id"), d("order_id").alias("order_id"), facts.to_money(d("split_total_amount")).alias("amount"), "msg_offset"),
+        F.col("id"), ["order_id", "amount"])
+    money = [facts.status_reached(ch, table, status, "1602").select(d("order_id").alias("order_id"), facts.to_money(d("total_amount")).alias("amount"))
+             for table, status in (("payment_info", "payment_status"), ("refund_payment", "refund_status"))]
+    parts = [rows.select("order_id", F.lit(kind).alias("kind"), F.coalesce("amount", zero_money()).alias("amount"))
+             for kind, rows in zip(("order", "line", "payment", "refund"), (orders, lines, *money))]
+
+    def total(kind):
+        return F.sum(F.when(F.col("kind") == kind, F.col("amount"))).cast(MONEY)
+
+    sums = (_union(parts).where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(total("order").alias("order_amount"), F.coalesce(total("line"), zero_money()).alias("lines_amount"),
+                 total("payment").alias("paid"), F.coalesce(total("refund"), zero_money()).alias("refunded_amount")))
+    known = F.col("order_amount").isNotNull()
+    faults = sums.select(
+        "order_id", "order_amount", "lines_amount", F.coalesce("paid", zero_money()).alias("paid_amount"), "refunded_amount",
+        (~known).alias("order_missing"),
+        (known & (F.col("lines_amount") != F.col("order_amount"))).alias("lines_differ"),
+        (known & F.col("paid").isNotNull() & (F.col("paid") != F.col("order_amount"))).alias("payment_differs"),
+        (F.col("refunded_amount") > F.coalesce("paid", zero_money())).alias("over_refunded"))
+    return faults.where("order_missing or lines_differ or payment_differs or over_refunded")

@@ -70,11 +70,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back: later steps
-    neither recompute it nor depend on the executors that made it."""
+    neither recompute it nor depend on the executors that made it. With ``partition_by``,
+    a step that filters on those columns opens only the files it needs."""
     folder = shared_folder(df.sparkSession)
-    df.write.parquet(f"{folder}/table")
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/table")
     out = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
     out._stored_folder = folder
     return out

@@ -4,7 +4,8 @@ Each app log message is one JSON record with ``common`` (device, session, user,
 channel, version, brand, model, OS, new-visitor flag), either ``start`` or ``page``,
 optionally ``err``, and for pages ``displays`` and ``actions`` arrays, plus ``ts`` in
 epoch milliseconds. The schema is declared, never inferred: undeclared fields are
-ignored, absent ones are null, and JSON numbers inside the open maps become their text.
+ignored, absent ones are null, and JSON numbers inside the open maps become their text as
+it was sent (``1.50`` stays ``1.50``).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwave.functions.json_text import parse_one
+from shopwave.functions.json_text import parse_one, quote_fractions
 
 COMMON_FIELDS = ("ar", "ba", "ch", "is_new", "md", "mid", "os", "sid", "uid", "vc")
 
@@ -36,7 +37,7 @@ def parse_records(messages: DataFrame) -> DataFrame:
     Text that is not a JSON object (junk, a byte-order mark, an array) parses to a
     record whose fields are all null. Columns whose name starts with ``_`` pass through.
     """
-    rec = parse_one(F.col("value"), f"struct<{LOG_SCHEMA}>")
+    rec = parse_one(quote_fractions(F.col("value")), f"struct<{LOG_SCHEMA}>")
     passthrough = [c for c in messages.columns if c.startswith("_")]
     return messages.select("msg_offset", "msg_partition", *passthrough, F.inline_outer(rec))
 

@@ -19,6 +19,7 @@ SHOP_BINLOG = "shop_binlog"
 SHOP_SNAPSHOT = "shop_snapshot"
 OUTLET_CDC = "outlet_cdc"
 CONFIG_CHANGES = "config_changes"
+COUPON_BINLOG = "coupon_binlog"
 KEYWORD_DICT = "keyword_dict"
 
 MESSAGE_TABLES = (APP_LOG, SHOP_BINLOG, OUTLET_CDC, SHOP_SNAPSHOT, CONFIG_CHANGES)
