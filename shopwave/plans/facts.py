@@ -76,7 +76,8 @@ ORDER_DETAIL_COLUMNS = ("id", "order_id", "sku_id", "user_id", "province_id", "a
 
 
 def order_detail_rows(ch: DataFrame) -> DataFrame:
-    """Order lines joined to their order, activity and coupon (with internal columns)."""
+    """Order lines joined to their order, activity and coupon (with internal columns).
+    ``version`` is the largest offset among the messages that a row is made of."""
     detail = latest_by_key(
         table_changes(ch, "order_detail", "insert").select(
             d("id").alias("id"), d("order_id").alias("order_id"), d("sku_id").alias("sku_id"),
@@ -92,20 +93,22 @@ def order_detail_rows(ch: DataFrame) -> DataFrame:
     orders = latest_by_key(
         table_changes(ch, "order_info", "insert").select(
             d("id").alias("oid"), d("user_id").alias("user_id"), d("province_id").alias("province_id"),
-            "msg_offset"),
-        F.col("oid"), ["user_id", "province_id"]).withColumnRenamed("_k", "order_id")
+            "msg_offset", F.col("msg_offset").alias("order_offset")),
+        F.col("oid"), ["user_id", "province_id", "order_offset"]).withColumnRenamed("_k", "order_id")
     activity = latest_by_key(
         table_changes(ch, "order_detail_activity", "insert").select(
             d("order_detail_id").alias("odid"), d("activity_id").alias("activity_id"),
-            d("activity_rule_id").alias("activity_rule_id"), "msg_offset"),
-        F.col("odid"), ["activity_id", "activity_rule_id"]).withColumnRenamed("_k", "id")
+            d("activity_rule_id").alias("activity_rule_id"), "msg_offset", F.col("msg_offset").alias("activity_offset")),
+        F.col("odid"), ["activity_id", "activity_rule_id", "activity_offset"]).withColumnRenamed("_k", "id")
     coupon = latest_by_key(
         table_changes(ch, "order_detail_coupon", "insert").select(
-            d("order_detail_id").alias("odid"), d("coupon_id").alias("coupon_id"), "msg_offset"),
-        F.col("odid"), ["coupon_id"]).withColumnRenamed("_k", "id")
+            d("order_detail_id").alias("odid"), d("coupon_id").alias("coupon_id"), "msg_offset",
+            F.col("msg_offset").alias("coupon_offset")),
+        F.col("odid"), ["coupon_id", "coupon_offset"]).withColumnRenamed("_k", "id")
     joined = (detail.join(orders, "order_id", "inner")
               .join(activity, "id", "left").join(coupon, "id", "left"))
-    return joined.select(*ORDER_DETAIL_COLUMNS, *INTERNAL)
+    version = F.greatest("msg_offset", "order_offset", "activity_offset", "coupon_offset")
+    return joined.select(*ORDER_DETAIL_COLUMNS, *INTERNAL, version.alias("version"))
 
 
 def order_detail_facts_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -136,7 +139,7 @@ ORDER_CANCEL_COLUMNS = ("id", "order_id", "user_id", "sku_id", "sku_name", "prov
 
 def order_cancel_rows(ch: DataFrame, lines: DataFrame) -> DataFrame:
     c = cancellations(ch)
-    l = lines.drop("ts", *INTERNAL)
+    l = lines.drop("ts", "version", *INTERNAL)
     return (c.join(l, "order_id", "inner")
             .withColumn("split_original_amount",
                         (F.col("order_price") * F.col("sku_num")).cast("decimal(16,2)"))
@@ -337,7 +340,7 @@ def added_quantity(ch: DataFrame) -> Column:
             .when((F.col("op") == "update") & has_old("sku_num") & (new > prev), new - prev))
 
 
-def cart_add_rows(ch: DataFrame) -> DataFrame:
+def cart_add_rows(ch: DataFrame, *carry: str) -> DataFrame:
     carts = ch.where((F.col("tbl") == "cart_info") & F.col("op").isin("insert", "update"))
     qty = added_quantity(carts)
     return carts.select(
@@ -346,7 +349,7 @@ def cart_add_rows(ch: DataFrame) -> DataFrame:
         d("is_checked").alias("is_checked"), d("create_time").alias("create_time"),
         d("operate_time").alias("operate_time"), d("is_ordered").alias("is_ordered"),
         d("order_time").alias("order_time"), d("source_type").alias("source_type"),
-        d("source_id").alias("source_id"), F.col("ts_raw").alias("ts"), *INTERNAL
+        d("source_id").alias("source_id"), F.col("ts_raw").alias("ts"), *INTERNAL, *carry
     ).where(F.col("sku_num") > 0)
 
 

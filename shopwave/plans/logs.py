@@ -81,6 +81,14 @@ def _page_rows(records: DataFrame) -> DataFrame:
         "displays", "actions")
 
 
+def page_stream_rows(records: DataFrame) -> DataFrame:
+    """Page records of a stream, with the new-visitor flag as sent and the message digest."""
+    flat = records.where(F.col("page").isNotNull() & F.col("start").isNull())
+    return flat.select(*[F.col(f"common.{c}").alias(c) for c in ("mid", "sid", "uid", "ar", "ch", "vc", "is_new")],
+                       F.col("page.page_id").alias("page_id"), F.col("page.last_page_id").alias("last_page_id"),
+                       F.col("page.during_time").alias("during_time"), "ts", "_digest")
+
+
 PAGE_LOG_COLUMNS = ("msg_offset", "mid", "sid", "uid", "ar", "ch", "vc", "ba", "md", "os", "is_new",
                     "page_id", "last_page_id", "item", "item_type", "during_time", "ts")
 

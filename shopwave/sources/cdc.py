@@ -59,10 +59,12 @@ def _with_body(head: DataFrame, body_schema: str) -> DataFrame:
 
 
 def from_maxwell(messages: DataFrame, source: str) -> DataFrame:
-    """Canonical changes from Maxwell-style messages (first deliveries expected)."""
+    """Canonical changes from Maxwell-style messages (first deliveries expected). Columns
+    whose name starts with ``_`` pass through."""
+    extra = [c for c in messages.columns if c.startswith("_")]
     h = F.get(parse_one(F.col("value"), f"struct<{MAXWELL_HEAD}>"), F.lit(0))
-    head = (messages.select("msg_offset", "msg_partition", "value", h.alias("h"))
-            .select("msg_offset", "msg_partition", "value",
+    head = (messages.select("msg_offset", "msg_partition", *extra, "value", h.alias("h"))
+            .select("msg_offset", "msg_partition", *extra, "value",
                     F.col("h.database").alias("db"), F.col("h.table").alias("tbl"),
                     F.col("h.type").alias("type"), F.col("h.ts").alias("ts_raw"))
             .where(F.col("type").isNotNull()))
@@ -70,7 +72,7 @@ def from_maxwell(messages: DataFrame, source: str) -> DataFrame:
     return _with_body(head, MAXWELL_BODY).select(
         F.lit(source).alias("source"), "msg_offset", "msg_partition", "db", "tbl", op.alias("op"),
         F.timestamp_seconds("ts_raw").alias("et"), "ts_raw", "data",
-        F.when(F.col("type") == "update", F.col("old")).alias("old"))
+        F.when(F.col("type") == "update", F.col("old")).alias("old"), *extra)
 
 
 def _decode_money(image, tbl):

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shopwave.functions.json_text import is_json_object
 from shopwave.functions.shoptime import shop_day_of_ms
@@ -172,15 +173,16 @@ ORDER_LINE_TABLES = ("order_detail", "order_info", "order_detail_activity", "ord
 
 
 def order_detail_upserts(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                         once: bool = True) -> StreamingQuery:
+                         once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Order lines as an upsert table keyed by line id, fed by the binlog stream.
 
     Every micro-batch appends its order, line, activity and coupon inserts to a change
     history partitioned by table, then recomputes only the lines the batch touches:
     new lines, lines of newly arrived orders, and lines with newly arrived activities or
     coupons. Their inputs are read from the history by key (semi-joins), so a line whose
-    order came earlier, or later, still joins it with no time bound. Lines are written
-    idempotently by batch id; readers take each id's latest version
+    order came earlier, or later, still joins it with no time bound. A redelivered message
+    counts once however late it comes: the history knows the digest of every message. Lines
+    are written idempotently by batch id; readers take each id's latest version
     (``sinks.read_upsert``).
     """
     from shopwave.plans import facts
@@ -188,13 +190,17 @@ def order_detail_upserts(spark: SparkSession, folder: str, out: str, checkpoint:
 
     changes_path = os.path.join(out, "changes")
     lines_path = os.path.join(out, "lines")
-    stream = cdc.from_maxwell(drop_redeliveries(read_topic_files(spark, folder)), topics.SHOP_BINLOG)
+    messages = read_topic_files(spark, folder, files_per_batch).where(F.col("value").isNotNull())
+    stream = cdc.from_maxwell(messages.withColumn("_digest", F.sha2("value", 256)), topics.SHOP_BINLOG)
     relevant = stream.where((F.col("db") == "shop") & (F.col("op") == "insert")
                             & F.col("tbl").isin(*ORDER_LINE_TABLES))
 
+    stored_schema = StructType([*relevant.schema.fields, StructField("batch", LongType())])
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, changes_path, batch_id, partition_by=("tbl",))
-        history = batch.sparkSession.read.parquet(changes_path).drop("batch")
+        history = batch.sparkSession.read.schema(stored_schema).parquet(changes_path).where(F.col("batch") <= batch_id)
+        batch = history.where(F.col("batch") == batch_id)
         d = F.col("data")
         key = F.col("k")
         new_orders = batch.where(F.col("tbl") == "order_info").select(d["id"].alias("k"))
@@ -212,7 +218,9 @@ def order_detail_upserts(spark: SparkSession, folder: str, out: str, checkpoint:
                               .join(touched_orders, d["id"] == key, "left_semi"))
                  .unionByName(history.where(F.col("tbl").isin("order_detail_activity", "order_detail_coupon"))
                               .join(touched_ids, d["order_detail_id"] == key, "left_semi")))
-        write_batch(facts.order_detail_rows(scope), lines_path, batch_id)
+        columns = [c for c in scope.columns if c not in ("_digest", "batch")]
+        once_each = (scope.groupBy("_digest").agg(F.min_by(F.struct(*columns), "msg_offset").alias("row")).select("row.*"))
+        write_batch(facts.order_detail_rows(once_each), lines_path, batch_id)
 
     writer = relevant.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
