@@ -6,11 +6,13 @@
    each bin keeps its smallest. An empty bin borrows from a full bin picked at
    random per bin, which keeps the sketch unbiased for small sets.
 3. Bins are joined into bands; classes that agree on a band share a bucket.
-4. In a bucket every class is compared with a centre only, so a bucket of n gives about n
-   candidate edges, not n squared. Edges are confirmed on the full shingle sets.
-5. Confirmed classes merge. Buckets that still span several groups are searched again,
-   each with two centres drawn anew, until a turn confirms no further link. Linked texts
-   share about ten buckets or more, so each turn gives a missed pair as many chances.
+4. In the first turns every class of a bucket is compared with a centre or two only, so a
+   bucket of n gives about n candidate edges, not n squared. Edges are confirmed on the
+   full shingle sets and confirmed classes merge. This joins most of every large group.
+5. Buckets that still span several groups are then searched in full: every class outside
+   a bucket's largest group is compared with all classes of other groups. So a group that
+   hangs together by a single text is found whichever text that is. Large buckets are
+   dealt into blocks, and each pair of blocks is a task of bounded size.
 
 Two texts at the threshold of 0.8 miss each other in all 40 bands of 6 bins with a
 probability of one in 200,000, and in a group any other link to it does as well.
@@ -22,6 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ from shopwave.operators.components import connected_components
 from shopwave.session import drop_stored, stored, table_path
 
 BANDS, ROWS = 40, 6
+#: Turns that compare with centres only, before the full search.
+CENTRE_TURNS = 3
+#: Shingles in a block of a large bucket; a text counts as TEXT_COST more.
+BLOCK, TEXT_COST = 1 << 20, 500
 _BINS = BANDS * ROWS
 _EDGES = np.array([(i << 64) // _BINS for i in range(_BINS)], np.uint64)
 #: For every bin, all bins in an order of its own: an empty bin takes the first full one.
@@ -89,10 +96,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(alike).where((100 + percent) * shared >= percent * sizes).select("member", "centre")
 
 
+def _grouped(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of buckets with the group each belongs to so far."""
+    if groups is None:
+        return buckets.withColumn("grp", F.col("id"))
+    return buckets.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+
+
 def _candidates(buckets: DataFrame, groups: DataFrame | None, turn: int) -> DataFrame:
     """``member, centre`` for buckets that span several groups. The first turn takes a
     bucket's smallest class as centre and, per member, only the smallest of its centres."""
-    now = buckets.withColumn("grp", F.col("id")) if groups is None else buckets.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+    now = _grouped(buckets, groups)
     orders = [F.col("id")] if turn == 0 else [F.xxhash64("id", "bucket", F.lit(2 * turn + i)) for i in range(2)]
     centres = (now.groupBy("bucket").agg(F.array(*(F.min_by(F.struct("id", "grp"), o) for o in orders)).alias("centres"), F.min("grp").alias("lo"), F.max("grp").alias("hi"))
                .where(F.col("lo") != F.col("hi")).select("bucket", "centres"))
@@ -102,6 +116,52 @@ def _candidates(buckets: DataFrame, groups: DataFrame | None, turn: int) -> Data
     return pairs.select(F.greatest("id", "c.id").alias("member"), F.least("id", "c.id").alias("centre")).distinct()
 
 
+def _cells(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Members of buckets that span several groups, once for each cell they are compared in.
+    Cell ``x, y`` compares block x with block y. Members of a bucket's largest group
+    (``main``) have blocks of their own, which never meet each other."""
+    now = _grouped(buckets, groups)
+    cost = now.groupBy("bucket", "grp").agg(F.sum(F.col("n") + TEXT_COST).alias("cost"))
+    spans = (cost.groupBy("bucket").agg(F.max(F.struct("cost", "grp")).alias("top"), F.sum("cost").alias("total"), F.count(F.lit(1)).alias("n_groups"))
+             .where("n_groups > 1").withColumn("small", F.col("total") <= BLOCK)
+             .select("bucket", F.col("top.grp").alias("top"), F.when(F.col("small"), 1).otherwise(F.ceil((F.col("total") - F.col("top.cost")) / BLOCK)).alias("others"),
+                     F.when(F.col("small"), 0).otherwise(F.ceil(F.col("top.cost") / BLOCK)).alias("mains")))
+    main, salt = F.col("grp") == F.col("top"), F.xxhash64("id")
+    block = F.when(~main, F.pmod(salt, "others")).when(F.col("mains") > 0, F.col("others") + F.pmod(salt, F.greatest("mains", F.lit(1)))).otherwise(0)
+    met = F.sequence(F.lit(0).cast("long"), F.when(main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    return (now.join(spans, "bucket").select("bucket", "id", "grp", main.alias("main"), block.cast("long").alias("block"), F.explode(met).alias("other"))
+            .select("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "grp", "main", "block"))
+
+
+def _links_of_cell(percent: int):
+    """Links that join the groups of a cell as far as its texts allow, one per joined group."""
+    def run(cell: pa.Table) -> pa.Table:
+        cell = cell.append_column("size", pc.list_value_length(cell["shingles"])).sort_by([("size", "ascending"), ("id", "ascending")]).combine_chunks()
+        ids, group, block, size = (cell[c].to_numpy().astype(np.int64) for c in ("id", "grp", "block", "size"))
+        x, y = cell["x"][0].as_py(), cell["y"][0].as_py()
+        values, tokens = np.unique(pc.list_flatten(cell["shingles"]).to_numpy(), return_inverse=True)
+        starts, seen, links = np.append(0, np.cumsum(size)), np.zeros(len(values), np.int8), []
+        for i in np.flatnonzero((block == x) & ~cell["main"].to_numpy()):
+            a, b = np.searchsorted(100 * size, percent * size[i]), np.searchsorted(percent * size, 100 * size[i], "right")
+            own = tokens[starts[i]:starts[i + 1]]
+            seen[own] = 1
+            shared = np.add.reduceat(seen[tokens[starts[a]:starts[b]]], starts[a:b] - starts[a], dtype=np.int64)
+            seen[own] = 0
+            for j in a + np.flatnonzero(((100 + percent) * shared >= percent * (size[i] + size[a:b])) & (block[a:b] == y)):
+                if group[j] != group[i]:
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        found = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"member": found[:, 0], "centre": found[:, 1]})
+    return run
+
+
+def _full_search(buckets: DataFrame, groups: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between groups that share a bucket; none only if no such link exists."""
+    return (_cells(buckets, groups).join(sets, "id").groupBy("bucket", "x", "y")
+            .applyInArrow(_links_of_cell(percent), "member long, centre long").distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per document.
 
@@ -115,7 +175,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = stored(texts.mapInArrow(_sketched(width), "doc_id long, n_shingles long, digest binary, bands array<long>"))
     classes = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
     firsts = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    keyed = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket"))
+    keyed = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("bucket")
     buckets = stored(keyed.join(shared, "bucket", "left_semi"))
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
@@ -123,14 +183,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     groups, turn = None, 0
     while True:
-        pairs = _candidates(buckets, groups, turn)
-        links = stored(_confirmed(pairs, sets, percent))
-        if not links.isEmpty():
+        full = turn >= CENTRE_TURNS
+        links = stored(_full_search(buckets, groups, sets, percent) if full else _confirmed(_candidates(buckets, groups, turn), sets, percent))
+        found = not links.isEmpty()
+        if found:
             links = links if groups is None else links.unionByName(groups.select(F.col("id").alias("member"), F.col("grp").alias("centre")))
             groups = connected_components(links, "member", "centre").select(F.col("node").alias("id"), F.col("component").alias("grp"))
-        elif turn:
+        if full:
             break
-        turn += 1
+        turn = turn + 1 if found or not turn else CENTRE_TURNS
     drop_stored(spark, sets)
     drop_stored(spark, buckets)
     heads = classes.withColumn("grp", F.col("id")) if groups is None else classes.join(groups, "id", "left")

@@ -49,5 +49,19 @@ def test_against_all_pairs(spark, width):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {d: (len(s), want[d], want[d] == d) for d, s in sets.items()}
 
 
+def test_group_held_together_by_one_text(spark):
+    """Copies that each have edits of their own are like the original but not each other."""
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(300)]
+    rows = []
+    for doc in range(2001):
+        text = list(original)
+        for part in rng.sample(range(50), 6) if doc != 1000 else []:
+            text[6 * part + 3] = f"edit{doc}x{part}"
+        rows.append((doc, " ".join(text)))
+    groups = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4).select("component_id").distinct().collect()
+    assert [r.component_id for r in groups] == [0]
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
