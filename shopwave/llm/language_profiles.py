@@ -16,7 +16,6 @@ import functools
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ from shopwave.session import table_path
 DIMENSIONS, SYMBOLS = 512, 32
 TRIPLES = SYMBOLS ** 3
 UNKNOWN = "und"
+#: Texts with fewer triples are too short to tell a strange language from a known one.
+JUDGED_TRIPLES = 128
 
 
 @functools.cache
@@ -79,25 +80,31 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {r.lang: np.array([x.value for x in r.profile]) for r in rows}
 
 
-def _compare(profiles: dict[str, np.ndarray]):
+def _nearest(profiles: dict[str, np.ndarray]):
+    """A function of a text: its nearest language, the cosine, the lead over the second
+    language and the number of triples."""
     names = list(profiles)
     directions = np.stack([p / (np.linalg.norm(p) or 1) for p in profiles.values()]).astype(np.float32) if names else None
 
+    def find(text: str | None) -> tuple[str, float, float, int]:
+        counts = count_triples(text) if names else None
+        if counts is None:
+            return UNKNOWN, 0.0, 0.0, 0
+        used = np.flatnonzero(counts)
+        vector = counts[used].astype(np.float32) @ _triple_vectors()[used]
+        near = directions @ vector / (np.linalg.norm(vector) or 1)
+        second = np.partition(near, -2)[-2] if len(near) > 1 else 0
+        return names[int(near.argmax())], float(np.clip(near.max(), 0, 1)), float(near.max() - second), int(counts.sum())
+    return find
+
+
+def _compare(profiles: dict[str, np.ndarray]):
+    find = _nearest(profiles)
+
     def run(batches):
         for batch in batches:
-            langs, scores = [], []
-            for text in batch.column("text"):
-                counts = count_triples(text.as_py()) if names else None
-                if counts is None:
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                used = np.flatnonzero(counts)
-                vector = counts[used].astype(np.float32) @ _triple_vectors()[used]
-                near = directions @ vector / (np.linalg.norm(vector) or 1)
-                langs.append(names[int(near.argmax())])
-                scores.append(float(np.clip(near.max(), 0, 1)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+            found = [find(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
     return run
 
 
@@ -120,16 +127,39 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 
+def learn_limits(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> dict[str, tuple[float, float]]:
+    """Per language, half the cosine and half the lead that 99 of 100 of its labelled texts
+    reach. Percentiles hold where a few labelled texts are gibberish themselves."""
+    find = _nearest(profiles)
+
+    def run(batches):
+        for batch in batches:
+            rows = [(lang, *found[1:3]) for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist())
+                    if (found := find(text.as_py()))[0] == lang and found[3] >= JUDGED_TRIPLES]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64()), pa.array([r[2] for r in rows], pa.float64())],
+                                             ["lang", "score", "lead"])
+
+    scored = labelled.where("text is not null and lang is not null").select("text", "lang").mapInArrow(run, "lang string, score double, lead double")
+    limits = scored.groupBy("lang").agg(*(F.percentile_approx(c, 0.01, 1000).alias(c) for c in ("score", "lead"))).collect()
+    return {r.lang: (r.score / 2, r.lead / 2) for r in limits}
+
+
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Documents whose language can be told, all columns as they are. Profiles are learned
-    from the documents with a ``lang``. Null texts and texts without a letter go."""
-    compare = _compare(learn_profiles(docs))
+    """Documents whose language can be told, all columns as they are. Profiles and limits are
+    learned from the documents with a ``lang``. Null texts and texts without a letter go, and
+    so do gibberish and languages never learned: texts that are both far from their nearest
+    language and hardly nearer to it than to the next. Texts under ``JUDGED_TRIPLES`` stay."""
+    profiles = learn_profiles(docs)
+    find, limits = _nearest(profiles), learn_limits(docs, profiles)
+
+    def told(text: str | None) -> bool:
+        lang, score, lead, triples = find(text)
+        least_score, least_lead = limits.get(lang, (0.0, 0.0))
+        return lang != UNKNOWN and (triples < JUDGED_TRIPLES or score >= least_score or lead >= least_lead)
 
     def run(batches):
         for batch in batches:
-            rows = pa.RecordBatch.from_arrays([pa.nulls(len(batch), pa.int64()), batch.column(at)], ["doc_id", "text"])
-            for found in compare([rows]):
-                yield batch.filter(pc.not_equal(found.column("lang_pred"), UNKNOWN))
+            yield batch.filter(pa.array([told(text.as_py()) for text in batch.column(at)], pa.bool_()))
 
     at = docs.columns.index("text")
     return docs.mapInArrow(run, docs.schema)

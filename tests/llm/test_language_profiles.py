@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def test_odd_texts(spark):
     assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [1, 1, 2, 6, 7]
 
 
+def test_gibberish_and_unlearned_languages_go(spark, data_root):
+    """Random letters and Finnish words, made up for the test, among clean documents."""
+    rng = random.Random(1)
+    finnish = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan oikeuksiltaan heille on annettu järki omatunto".split()
+    strange = [" ".join("".join(rng.choices(string.ascii_lowercase, k=rng.randint(2, 9))) for _ in range(200)) for _ in range(5)]
+    strange += [" ".join(rng.choices(finnish, k=200)) for _ in range(5)]
+    clean = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
+    planted = spark.createDataFrame([(-1 - i, text, "en") for i, text in enumerate(strange)], clean.schema)
+    kept = keep_identified(clean.unionByName(planted))
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == clean.count()
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert learn_profiles(docs) == {}
