@@ -3,10 +3,16 @@
 *Certain* spans follow the written form of e-mail addresses, IP addresses, payment cards
 (with their check digit) and international phone numbers. Run together with other
 numbers, such data escapes those forms. So looser patterns propose further spans, which
-may overlap anything, and boosted trees judge them by their format and the text before
-them. They learn from a bounded sample of documents: certain spans and values that follow
-a word like "password" are examples, ordinary words and short numbers counterexamples. The
-threshold is the lowest that keeps a held-out part of the sample at the wanted precision.
+may overlap anything, and boosted trees judge them by their format, their check digit and
+the text before them. They learn from a bounded sample of distinct strings:
+
+* examples are certain spans, and values that follow a word like "password";
+* counterexamples are proposals of harmless form (numbers whose check digit fails, dated
+  paths, values after a word like "commit"), ordinary words, and look-alikes made from the
+  examples and words, so that a corpus without harmless numbers and ids teaches them too.
+
+Each kind has its own threshold, the lowest that keeps held-out strings of that kind at the
+wanted precision.
 
 Patterns use possessive repeats and start only where a match can begin, so time grows with
 the length of a text even for pages of digits.
@@ -14,6 +20,8 @@ the length of a text even for pages of digits.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,7 +49,11 @@ PROPOSALS = {
 }
 
 CLUE = r"(?i)(?:password|passwd|secret|token|api.?key|credential)[\x20\"':=]{1,5}$"
-SAMPLE_DOCUMENTS, SAMPLE_WORDS, PRECISION = 4000, 40, 0.98
+PAID = r"(?i)(?:card|visa|amex|credit|debit|pay(?:ment)?|paid)[^0-9]{0,12}$"
+#: Words before a harmless number or id, and forms of one: a year between separators, a UUID.
+HARMLESS = r"(?i)\b(?:order|invoice|commit|revision|build|version|isbn|issn|doi|uuid|ticket|tracking|serial|checksum|digest|sha-?[0-9]*|md5)(?:\x20(?:no|number|id|hash))?[\x20\"'#:=/.]{1,5}$"
+DATED = r"(?:^|[/_-])(?:19|20)[0-9]{2}(?:[/_-]|$)|^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+SAMPLE_STRINGS, SAMPLE_DOCUMENTS, SAMPLE_WORDS, PRECISION = 1000, 1000, 40, 0.98
 
 
 def _matches(kind: str, pattern: str, certain: bool) -> Column:
@@ -82,43 +94,97 @@ def _found(docs: DataFrame) -> DataFrame:
     return placed.withColumns({c: F.when(holds, F.col(c)) for c in ("kind", "certain")}).drop("at", "gap")
 
 
-FEATURES = ("length", "digits", "letters", "capitals", "symbols", "turns", "clue")
+FEATURES = ("kind", "length", "digits", "letters", "capitals", "symbols", "turns", "fits", "clue", "paid", "harmless", "dated")
+
+
+def _fits() -> Column:
+    """Whether a number of a card's length has the check digit of one."""
+    digits = F.regexp_replace("hit", "[^0-9]", "")
+    return F.when((F.col("kind") == 2) & F.length(digits).between(12, 19), _check_digit_fits(digits)).otherwise(False)
 
 
 def _features(spans: DataFrame) -> DataFrame:
     hit = F.col("hit")
     count = {"digits": "[^0-9]", "letters": "[^A-Za-z]", "capitals": "[^A-Z]", "symbols": "[A-Za-z0-9]"}
     return (spans.withColumns({name: F.length(F.regexp_replace(hit, other, "")).cast("double") for name, other in count.items()})
+            .withColumns({name: F.col("before").rlike(words).cast("double") for name, words in (("clue", CLUE), ("paid", PAID), ("harmless", HARMLESS))})
             .withColumn("length", F.length(hit).cast("double"))
             .withColumn("turns", F.regexp_count(hit, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")).cast("double"))
-            .withColumn("clue", F.col("before").rlike(CLUE).cast("double")))
+            .withColumn("fits", _fits().cast("double"))
+            .withColumn("dated", hit.rlike(DATED).cast("double")))
 
 
 def _judge():
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
+def _label() -> Column:
+    """1 for an example, 0 for a counterexample, null for what neither form nor words tell."""
+    before = F.col("before")
+    return (F.when(F.col("certain") | before.rlike(CLUE), 1.0)
+            .when(F.col("kind") == 2, (_fits() | before.rlike(PAID)).cast("double"))
+            .when((F.col("kind") == 4) & (before.rlike(HARMLESS) | F.col("hit").rlike(DATED)), 0.0))
+
+
+def _labelled_strings(found: DataFrame) -> DataFrame:
+    """``kind, hit, before, label``: up to ``SAMPLE_STRINGS`` distinct strings for each kind
+    and label, however often each occurs."""
+    labelled = found.withColumn("label", _label()).where("label is not null")
+    strings = stored(labelled.select("kind", "label", "hit", "before"))
+    parts = [strings.where((F.col("kind") == k) & (F.col("label") == v)).orderBy(F.xxhash64("hit"), "hit").limit(SAMPLE_STRINGS)
+             for k, v in [(k, 1.0) for k in range(len(KINDS))] + [(2, 0.0), (4, 0.0)]]
+    return stored(functools.reduce(DataFrame.unionByName, parts).select("kind", "hit", "before", "label"))
+
+
+def _look_alikes(strings: DataFrame, words: DataFrame) -> DataFrame:
+    """Card numbers with another last digit, secrets as they stand after "commit" and, still
+    examples, without any word, and dated ids, dated paths and UUIDs made from words."""
+    def made(rows: DataFrame, kind: int, hit: Column, before: str, label: float) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), hit.alias("hit"), F.lit(before).alias("before"), F.lit(label).alias("label"))
+
+    hit, word = F.col("hit"), F.regexp_replace("hit", "[^A-Za-z]", "")
+    cards, secrets = strings.where("kind = 2 and label = 1"), strings.where("kind = 4 and label = 1")
+    some = words.where(F.length(word) > 2).select("hit").distinct().orderBy(F.xxhash64("hit"), "hit").limit(SAMPLE_STRINGS)
+    number, digest = F.lpad(F.pmod(F.xxhash64("hit"), F.lit(10 ** 6)).cast("string"), 6, "0"), F.md5(hit.cast("binary"))
+    uuid = F.concat_ws("-", *(F.substring(digest, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
+    year = (F.pmod(F.xxhash64("hit"), F.lit(40)) + 1990).cast("string")
+    return functools.reduce(DataFrame.unionByName, [
+        made(cards, 2, F.concat(F.expr("left(hit, length(hit) - 1)"), ((F.right(hit, F.lit(1)).cast("int") + 1) % 10).cast("string")), "", 0.0),
+        made(secrets, 4, hit, "commit ", 0.0), made(secrets, 4, hit, "", 1.0),
+        made(some, 4, F.concat_ws("-", word, year, number), "", 0.0), made(some, 4, F.concat(F.lit("/"), word, F.lit("/"), year, F.lit("/05/"), word), "", 0.0),
+        made(some, 4, uuid, "", 0.0)])
+
+
 def learn_judge(docs: DataFrame, found: DataFrame):
-    """Boosted trees and their threshold, from at most ``SAMPLE_DOCUMENTS`` documents with
-    data of some kind and ``SAMPLE_WORDS`` words of each. None if the sample lacks
+    """Boosted trees and a threshold per kind, from a bounded number of distinct strings and
+    ``SAMPLE_WORDS`` words of each of ``SAMPLE_DOCUMENTS`` documents. None if the sample lacks
     examples."""
-    positive = found.where(F.col("certain") | F.col("before").rlike(CLUE)).select("hit", "before", F.lit(1.0).alias("label"))
-    positive = positive.orderBy(F.xxhash64("hit")).limit(SAMPLE_DOCUMENTS)
-    texts = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS // 4).select("text")
+    strings = _labelled_strings(found)
+    texts = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).select("text")
     words = texts.select(F.explode(F.slice(F.regexp_extract_all("text", F.lit(r"[^\s]+"), F.lit(0)), 1, SAMPLE_WORDS)).alias("hit"))
-    negative = words.where(F.length(F.regexp_replace("hit", "[^0-9]", "")) < 4).where(~F.col("hit").rlike("@|[0-9][a-z]|[A-Za-z][0-9]")).select("hit", F.lit("").alias("before"), F.lit(0.0).alias("label"))
-    sample = stored(_judge().transform(_features(positive.unionByName(negative))).select("label", "features", (F.pmod(F.xxhash64("hit"), F.lit(4)) == 0).alias("test")))
+    words = stored(words.where(F.length(F.regexp_replace("hit", "[^0-9]", "")) < 4).where(~F.col("hit").rlike("@|[0-9][a-z]|[A-Za-z][0-9]")).distinct())
+    plain = words.select(F.lit(4).alias("kind"), "hit", F.lit("").alias("before"), F.lit(0.0).alias("label"))
+    every = strings.unionByName(plain).unionByName(_look_alikes(strings, words))
+    turn = F.row_number().over(Window.partitionBy("kind", "label").orderBy(F.xxhash64("hit"), "hit", "before"))
+    sample = stored(_judge().transform(_features(every.withColumn("test", turn % 4 == 0))).select("kind", "label", "features", "test"))
     if sample.where(~F.col("test")).select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(sample.where(~F.col("test")))
-    scored = model.transform(sample.where("test")).select("label", F.round(vector_to_array("probability")[1], 2).alias("p"))
-    by_score = scored.groupBy("p").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("p")).collect()
+    model = GBTClassifier(maxIter=10, maxDepth=5, seed=1).fit(sample.where(~F.col("test")))
+    scored = model.transform(sample.where("test")).select("kind", "label", (F.floor(vector_to_array("probability")[1] * 100) / 100).alias("p"))
+    by_score = scored.groupBy("kind", "p").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("p")).collect()
+    return model, [_threshold([r for r in by_score if r.kind == k]) for k in range(len(KINDS))]
+
+
+def _threshold(by_score: list) -> float:
+    """The lowest score that keeps the wanted precision; a half where no example is held out."""
+    if not sum(r.right for r in by_score):
+        return 0.5
     threshold, right, total = 1.0, 0.0, 0
     for r in by_score:
         right, total = right + r.right, total + r["all"]
         if right >= PRECISION * total:
             threshold = r.p
-    return model, max(0.5, threshold)
+    return max(0.5, threshold)
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
@@ -133,9 +199,9 @@ def private_spans(docs: DataFrame) -> DataFrame:
     certain = found.where(F.col("kind").isNull() | F.col("certain")).select("row", "doc_id", "kind", "certain", "start", "end")
     spans = certain
     if judge:
-        model, threshold = judge
+        model, thresholds = judge
         proposed = model.transform(_judge().transform(_features(found.where("not certain"))))
-        accepted = proposed.where(vector_to_array("probability")[1] >= threshold).select("row", "doc_id", "kind", "certain", "start", "end")
+        accepted = proposed.where(vector_to_array("probability")[1] >= F.get(F.array(*map(F.lit, thresholds)), F.col("kind"))).select("row", "doc_id", "kind", "certain", "start", "end")
         spans = spans.unionByName(accepted)
     rest = found.where("not certain").select("row", "doc_id").distinct()
     by_start = Window.partitionBy("row").orderBy("start", "end", "kind")

@@ -64,6 +64,17 @@ def test_proposals_and_redaction(spark):
     assert out[250].text == "some words and password=[SECRET] now"
 
 
+def test_harmless_look_alikes_stay(spark):
+    """Numbers and ids that only look like cards and secrets; all are made up."""
+    harmless = ["seen at 1700000000000000 today", "see ISBN 9783161484100 there", "fixed in commit 9fceb02d0ae598e95dc970b74767f19372d61af8 now",
+                "the id 123e4567-e89b-12d3-a456-426614174000 is new", "your order-2024-000123 left", "read /blog/2024/05/release-notes first"]
+    cards = [(600 + i, f"paid with {n} then", "f") for i, n in enumerate(["4111111111111111", "4539578763621486", "378282246310005"])]
+    docs = spark.createDataFrame(_corpus() + [(500 + i, t, "e") for i, t in enumerate(harmless)] + cards, "doc_id long, text string, spans string")
+    out = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert [out[500 + i] for i in range(len(harmless))] == harmless
+    assert out[250] == "some words and password=[SECRET] now" and out[600] == "paid with [CARD] then"
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_find(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
