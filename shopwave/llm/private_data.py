@@ -130,7 +130,7 @@ def _labelled_strings(found: DataFrame) -> DataFrame:
     """``kind, hit, before, label``: up to ``SAMPLE_STRINGS`` distinct strings for each kind
     and label, however often each occurs."""
     labelled = found.withColumn("label", _label()).where("label is not null")
-    strings = stored(labelled.select("kind", "label", "hit", "before"))
+    strings = stored(labelled.groupBy("kind", "label", "hit").agg(F.max("before").alias("before")))
     parts = [strings.where((F.col("kind") == k) & (F.col("label") == v)).orderBy(F.xxhash64("hit"), "hit").limit(SAMPLE_STRINGS)
              for k, v in [(k, 1.0) for k in range(len(KINDS))] + [(2, 0.0), (4, 0.0)]]
     return stored(functools.reduce(DataFrame.unionByName, parts).select("kind", "hit", "before", "label"))

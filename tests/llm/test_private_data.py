@@ -75,6 +75,13 @@ def test_harmless_look_alikes_stay(spark):
     assert out[250] == "some words and password=[SECRET] now" and out[600] == "paid with [CARD] then"
 
 
+def test_repeated_strings_do_not_crowd_out_examples(spark):
+    """One made-up credential in thousands of copies, and no other data."""
+    rows = [(i, "some plain words and password=7f3a9c1e6c02f44b now") for i in range(5000)]
+    out = redact(spark.createDataFrame(rows, "doc_id long, text string")).select("text").distinct().collect()
+    assert [r.text for r in out] == ["some plain words and password=[SECRET] now"]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_find(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
