@@ -16,6 +16,8 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,43 +36,68 @@ BATCH_BYTES = 8 << 20
 #: The dictionary is trained on at most about this many documents, and this much of each.
 SAMPLE_DOCUMENTS, SAMPLE_IDS = 2000, 2048
 DICTIONARY_BYTES = 1 << 16
-#: Distinct words remembered per task, with their ids.
-REMEMBERED = 1 << 20
+#: Distinct words remembered per Python process, with their ids.
+REMEMBERED = 3 << 19
 _FOOTER = struct.Struct("<32sBQQ8s")  # dictionary hash, bytes an id, documents, start of the index, magic
 
 
 class WordEncoder:
-    """Encodes texts word by word. White space never belongs to a token of these vocabularies,
-    so each distinct word needs to be encoded only once."""
+    """Encodes texts word by word, each distinct word once. That needs a vocabulary that drops
+    white space; under any other, whole texts are encoded."""
 
     def __init__(self, vocabulary: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._known: dict[str, np.ndarray] = {}
-        self._end = np.array([end_id], np.uint32)
-
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        missing = [w for w in words if w not in self._known]
-        new = {w: np.array(e.ids, np.uint32) for w, e in zip(missing, self._tokenizer.encode_batch_fast(missing, add_special_tokens=False))}
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known = {w: self._known[w] for w in words if w in self._known}
-        found = [new[w] if w in new else self._known[w] for w in words]
-        self._known.update((w, ids) for w, ids in new.items() if len(w) < 64)
-        return found
+        self._drops_spaces = self._encode(["a b \n", " a"])[0] == sum(self._encode(["a", "b"]), []) and not self._encode([" \n "])[0]
+        self._end = end_id
+        self._forget()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        """Keep only the end mark, as if it were the word in slot 0. The ids of slot i are
+        ``pool[starts[i]:starts[i + 1]]``."""
+        self._slots: dict[str, int] = {}
+        self._pool, self._starts = np.array([self._end], np.uint32), np.array([0, 1])
+
+    def _slots_of(self, words: list[str]) -> np.ndarray:
+        if len(self._slots) > REMEMBERED:
+            self._forget()
+        slots = self._slots
+        new = [w for w in words if w not in slots]
+        pools, sizes = [self._pool], []
+        for a in range(0, len(new), 4096):
+            ids = self._encode(new[a:a + 4096])
+            sizes += map(len, ids)
+            pools.append(np.fromiter(chain.from_iterable(ids), np.uint32))
+        slots.update(zip(new, range(len(self._starts) - 1, len(self._starts) - 1 + len(new))))
+        self._starts = np.concatenate((self._starts, self._starts[-1] + np.cumsum(sizes, dtype=np.int64)))
+        self._pool = np.concatenate(pools)
+        return np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text, with the end id behind them. Nulls are empty."""
-        words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        texts = texts.fill_null("")
+        if not self._drops_spaces:
+            yield from (np.array(ids + [self._end], np.uint32) for ids in self._encode(texts.to_pylist()))
+            return
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         flat = words.flatten().dictionary_encode()
-        ids = [*self._ids(flat.dictionary.to_pylist()), self._end]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts, pool = np.cumsum(sizes) - sizes, np.concatenate(ids)
-        codes, bounds = flat.indices.to_numpy(), np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
+        slots = self._slots_of(flat.dictionary.to_numpy(zero_copy_only=False).tolist())[flat.indices.to_numpy()]
+        bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
         for a, b in zip(bounds[:-1], bounds[1:]):
-            code = np.append(codes[a:b], len(ids) - 1)
-            size = sizes[code]
+            slot = np.append(slots[a:b], 0)
+            starts = self._starts[slot]
+            size = self._starts[slot + 1] - starts
             ends = np.cumsum(size)
-            yield pool[np.repeat(starts[code] - ends + size, size) + np.arange(ends[-1])]
+            yield self._pool[np.repeat(starts - ends + size, size) + np.arange(ends[-1])]
+
+
+@lru_cache(1)
+def _encoder(vocabulary: str, end_id: int) -> WordEncoder:
+    """One encoder per Python process: later tasks know the words of earlier ones."""
+    return WordEncoder(vocabulary, end_id)
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -144,7 +171,7 @@ class TokenFile:
 def _samples(docs: DataFrame, vocabulary: str, end_id: int, id_bytes: int) -> list[bytes]:
     """Serialized ids of documents picked by a hash of their id and text."""
     def run(batches):
-        encoder = WordEncoder(vocabulary, end_id)
+        encoder = _encoder(vocabulary, end_id)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"ids": [ids[:SAMPLE_IDS].astype(f"<u{id_bytes}").tobytes() for ids in encoder.encode(batch.column("text"))]},
                                              pa.schema([("ids", pa.binary())]))
@@ -171,7 +198,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         out.write(dictionary)
 
     def run(batches):
-        encoder, writer, number = WordEncoder(vocabulary, end_id), None, 0
+        encoder, writer, number = _encoder(vocabulary, end_id), None, 0
         store, path = _store(folder)
 
         def closed():

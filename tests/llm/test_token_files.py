@@ -50,6 +50,12 @@ def test_forgetting_words_changes_nothing(vocabulary, monkeypatch):
         assert [ids.tolist() for ids in encoder.encode(pa.array([text, text]))] == [whole(vocabulary, text)] * 2
 
 
+def test_vocabulary_with_spaces_in_its_tokens():
+    vocabulary = read_tokenizer("byte_bpe_50k.json")
+    texts = ["two  words\n here", " ", None]
+    assert [ids.tolist() for ids in WordEncoder(vocabulary, 2).encode(pa.array(texts))] == [whole(vocabulary, t) for t in texts]
+
+
 def test_round_trip(spark, vocabulary, monkeypatch):
     rows = [(7, "A small text.", 1), (3, None, 1), (5, "", 1), (9, "long " * 300_000, 1), (7, "A small text.", 1), (7, "another", 1), (None, "no id", 1), (-4, "ids 1 2 3", 1),
             (3_000_000_000_000, "far", 1)]
