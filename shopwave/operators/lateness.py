@@ -54,13 +54,18 @@ def window_start_ms(ts_ms_col, size_ms: int):
     return F.floor(c / F.lit(size_ms)) * F.lit(size_ms)
 
 
-def flag_late(rows: DataFrame, size_ms: int, delay_ms: int, ts_ms: str = "ts_ms",
-              partition: str = "msg_partition", offset: str = "msg_offset",
-              block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Add ``is_late``, ``window_end_ms`` and ``watermark_ms`` (null before any row)."""
-    state = with_watermark_state(rows, ts_ms, partition, offset, block)
+def mark_late(state: DataFrame, size_ms: int, delay_ms: int, ts_ms: str = "ts_ms") -> DataFrame:
+    """Add ``is_late``, ``window_end_ms`` and ``watermark_ms`` (null before any row) to rows with
+    ``max_before``."""
     end = window_start_ms(ts_ms, size_ms) + F.lit(size_ms)
     watermark = F.col("max_before") - F.lit(delay_ms)
     return (state.withColumn("window_end_ms", end)
             .withColumn("watermark_ms", watermark)
             .withColumn("is_late", F.coalesce(end <= watermark, F.lit(False))))
+
+
+def flag_late(rows: DataFrame, size_ms: int, delay_ms: int, ts_ms: str = "ts_ms",
+              partition: str = "msg_partition", offset: str = "msg_offset",
+              block: int = DEFAULT_BLOCK) -> DataFrame:
+    """``with_watermark_state`` and ``mark_late`` in one."""
+    return mark_late(with_watermark_state(rows, ts_ms, partition, offset, block), size_ms, delay_ms, ts_ms)

@@ -416,10 +416,16 @@ def convention_routing(spark: SparkSession, base: str, tables=DEFAULT_CONVENTION
 
 
 def routed_fact_rows(spark: SparkSession, base: str) -> DataFrame:
-    versions = dims.dim_rule_versions(spark, base)
-    tables = rule_ops.ruled_tables(versions, rule_ops.FACT_RULE_TABLE)
-    ch = (change_plans.changes_of(spark, base, topics.SHOP_BINLOG)
-          .where(F.col("tbl").isin(*tables) & F.col("op").isin("insert", "update", "delete")))
+    return route_facts(change_plans.changes_of(spark, base, topics.SHOP_BINLOG), dims.dim_rule_versions(spark, base))
+
+
+def fact_rule_tables(versions: DataFrame) -> list[str]:
+    return rule_ops.ruled_tables(versions, rule_ops.FACT_RULE_TABLE)
+
+
+def route_facts(ch: DataFrame, versions: DataFrame) -> DataFrame:
+    """Changes as rows of the fact tables that the rules of their time name."""
+    ch = ch.where(F.col("tbl").isin(*fact_rule_tables(versions)) & F.col("op").isin("insert", "update", "delete"))
     routed = rule_ops.route_by_rules(ch, versions, rule_ops.FACT_RULE_TABLE,
                                      F.col("ts_raw") * F.lit(1000),
                                      [("tbl", "source_table"), ("op", "source_type")])

@@ -66,7 +66,7 @@ def repair_is_new(spark: SparkSession, base: str) -> DataFrame:
         "msg_offset", F.col("common.mid").alias("mid"), "ts", "is_new_raw", "is_new")
 
 
-def _page_rows(records: DataFrame) -> DataFrame:
+def flat_pages(records: DataFrame) -> DataFrame:
     """Flattened page records (page present, no start) with internal columns kept."""
     c = F.col
     return records.where(c("page").isNotNull() & c("start").isNull()).select(
@@ -95,7 +95,7 @@ PAGE_LOG_COLUMNS = ("msg_offset", "mid", "sid", "uid", "ar", "ch", "vc", "ba", "
 
 def page_rows(spark: SparkSession, base: str) -> DataFrame:
     """Page records with ``msg_partition`` (for event-time jobs), without the arrays."""
-    return _page_rows(repaired_records(spark, base)).drop("displays", "actions")
+    return flat_pages(repaired_records(spark, base)).drop("displays", "actions")
 
 
 def page_log(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +124,7 @@ def err_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def display_log(spark: SparkSession, base: str) -> DataFrame:
-    pages = _page_rows(repaired_records(spark, base))
+    pages = flat_pages(repaired_records(spark, base))
     return (pages.select("msg_offset", "mid", "sid", "uid", "is_new", "page_id", "last_page_id", "ts",
                          F.posexplode("displays").alias("pos", "d"))
             .select("msg_offset", F.col("pos").cast("int").alias("pos"), "mid", "sid", "uid", "is_new",
@@ -135,7 +135,7 @@ def display_log(spark: SparkSession, base: str) -> DataFrame:
 
 def pages_with_arrays(spark: SparkSession, base: str) -> DataFrame:
     """Page records with their ``displays`` and ``actions``, the new-visitor flag as sent."""
-    return _page_rows(parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")))
+    return flat_pages(parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")))
 
 
 def action_log(spark: SparkSession, base: str) -> DataFrame:

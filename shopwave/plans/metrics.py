@@ -14,6 +14,8 @@ a key, so a hot device or user cannot overload one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,15 @@ TRAFFIC_KEYS = ["vc", "ch", "ar", "is_new"]
 
 def traffic_window(spark: SparkSession, base: str) -> DataFrame:
     rows = page_rows_flagged(spark, base)
+    return traffic_windows(rows, rows)
+
+
+def traffic_windows(rows: DataFrame, opening: DataFrame) -> DataFrame:
+    """``opening`` are the rows among which sessions may start."""
     order = ["ts_ms", "msg_offset"]
     carry = ["w_ms", *TRAFFIC_KEYS, "is_late"]
     visits = first_rows(rows, ["mid", "day"], order, carry).where(~F.col("is_late"))
-    sessions = (first_rows(rows.where(F.col("sid").isNotNull()), ["sid"], order, carry)
+    sessions = (first_rows(opening.where(F.col("sid").isNotNull()), ["sid"], order, carry)
                 .where(~F.col("is_late")))
     zero = F.lit(0).cast("long")
     one = F.lit(1).cast("long")
@@ -74,7 +81,11 @@ def traffic_window(spark: SparkSession, base: str) -> DataFrame:
 
 
 def home_detail_uv_window(spark: SparkSession, base: str) -> DataFrame:
-    rows = page_rows_flagged(spark, base).where(F.col("page_id").isin("home", "good_detail"))
+    return home_detail_windows(page_rows_flagged(spark, base))
+
+
+def home_detail_windows(pages: DataFrame) -> DataFrame:
+    rows = pages.where(F.col("page_id").isin("home", "good_detail"))
     firsts = first_rows(rows, ["mid", "page_id", "day"], ["ts_ms", "msg_offset"], ["w_ms", "is_late"])
     agg = (firsts.where(~F.col("is_late")).groupBy("w_ms")
            .agg(F.count(F.when(F.col("page_id") == "home", 1)).alias("home_uv_ct"),
@@ -84,35 +95,54 @@ def home_detail_uv_window(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- users
 
-def _daily_first_with_history(rows: DataFrame, key: str) -> DataFrame:
+#: Adds ``prev_day`` and ``first_day`` of a key to its daily-first rows.
+History = Callable[[DataFrame, str], DataFrame]
+
+
+def _daily_first_with_history(rows: DataFrame, key: str, history: History) -> DataFrame:
     """Daily-first rows of ``key`` with ``prev_day`` and ``first_day`` of the key."""
     firsts = first_rows(rows.where(F.col(key).isNotNull()), [key, "day"], ["ts_ms", "msg_offset"],
                         ["w_ms", "is_late"])
-    return with_previous_day(firsts, key)
+    return history(firsts, key)
+
+
+def login_rows(pages: DataFrame) -> DataFrame:
+    return pages.where(F.col("uid").isNotNull()
+                       & (F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")))
 
 
 def user_login_window(spark: SparkSession, base: str) -> DataFrame:
-    rows = page_rows_flagged(spark, base)
-    logins = rows.where(F.col("uid").isNotNull()
-                        & (F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")))
-    firsts = _daily_first_with_history(logins, "uid")
+    return login_windows(page_rows_flagged(spark, base))
+
+
+def login_windows(pages: DataFrame, history: History = with_previous_day) -> DataFrame:
+    firsts = _daily_first_with_history(login_rows(pages), "uid", history)
     back = F.coalesce(F.datediff("day", "prev_day") > F.lit(RETURN_GAP_DAYS), F.lit(False))
     agg = (firsts.where(~F.col("is_late")).groupBy("w_ms")
            .agg(F.sum(back.cast("long")).alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")))
     return _finish(agg, SMALL_MS, ["back_ct", "uu_ct"])
 
 
+def registrations(routed: DataFrame) -> DataFrame:
+    """New users among rule-routed facts, with ``registered_ms``."""
+    at = F.unix_millis(wall_text_to_ts(F.col("data")["create_time"]))
+    return routed.where(F.col("sink_table") == "dwd_user_register").withColumn("registered_ms", at).where(F.col("registered_ms").isNotNull())
+
+
 def user_register_window(spark: SparkSession, base: str) -> DataFrame:
-    regs = facts.routed_fact_rows(spark, base).where(F.col("sink_table") == "dwd_user_register")
-    et = F.unix_millis(wall_text_to_ts(F.col("data")["create_time"]))
-    regs = regs.withColumn("_et", et).where(F.col("_et").isNotNull())
-    rows = _prepare(regs, F.col("_et"), SMALL_MS, SMALL_MS)
+    return register_windows(_prepare(registrations(facts.routed_fact_rows(spark, base)), F.col("registered_ms"), SMALL_MS, SMALL_MS))
+
+
+def register_windows(rows: DataFrame) -> DataFrame:
     agg = rows.where(~F.col("is_late")).groupBy("w_ms").agg(F.count(F.lit(1)).alias("register_ct"))
     return _finish(agg, SMALL_MS, ["register_ct"])
 
 
 def cart_add_uu_window(spark: SparkSession, base: str) -> DataFrame:
-    rows = _prepare(facts.cart_add_facts_rows(spark, base), F.col("ts") * F.lit(1000), SMALL_MS, SMALL_MS)
+    return cart_add_windows(_prepare(facts.cart_add_facts_rows(spark, base), F.col("ts") * F.lit(1000), SMALL_MS, SMALL_MS))
+
+
+def cart_add_windows(rows: DataFrame) -> DataFrame:
     firsts = first_rows(rows.where(F.col("user_id").isNotNull()), ["user_id", "day"],
                         ["ts_ms", "msg_offset"], ["w_ms", "is_late"])
     agg = firsts.where(~F.col("is_late")).groupBy("w_ms").agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
@@ -130,8 +160,12 @@ def favor_add_window(spark: SparkSession, base: str) -> DataFrame:
     return _finish(agg, SMALL_MS, ["favor_add_ct", "favor_add_uu_ct"])
 
 
-def _unique_and_new(rows: DataFrame, unique_name: str, new_name: str) -> DataFrame:
-    firsts = _daily_first_with_history(rows, "user_id")
+ORDER_USERS = ("order_unique_user_count", "order_new_user_count")
+PAYMENT_USERS = ("payment_suc_unique_user_count", "payment_suc_new_user_count")
+
+
+def user_windows(rows: DataFrame, unique_name: str, new_name: str, history: History = with_previous_day) -> DataFrame:
+    firsts = _daily_first_with_history(rows, "user_id", history)
     agg = (firsts.where(~F.col("is_late")).groupBy("w_ms")
            .agg(F.count(F.lit(1)).alias(unique_name),
                 F.sum((F.col("day") == F.col("first_day")).cast("long")).alias(new_name)))
@@ -140,12 +174,12 @@ def _unique_and_new(rows: DataFrame, unique_name: str, new_name: str) -> DataFra
 
 def order_user_window(spark: SparkSession, base: str) -> DataFrame:
     rows = _prepare(facts.order_detail_facts_rows(spark, base), F.col("ts") * F.lit(1000), SMALL_MS, SMALL_MS)
-    return _unique_and_new(rows, "order_unique_user_count", "order_new_user_count")
+    return user_windows(rows, *ORDER_USERS)
 
 
 def payment_user_window(spark: SparkSession, base: str) -> DataFrame:
     rows = _prepare(facts.payment_success_rows(spark, base), F.col("ts") * F.lit(1000), SMALL_MS, SMALL_MS)
-    return _unique_and_new(rows, "payment_suc_unique_user_count", "payment_suc_new_user_count")
+    return user_windows(rows, *PAYMENT_USERS)
 
 
 # ---------------------------------------------------------------- trade
@@ -162,13 +196,17 @@ def _zero_if_null(c):
 def sku_order_window(spark: SparkSession, base: str) -> DataFrame:
     """Amounts per sku and 10 s window; product names are joined after aggregating."""
     rows = _prepare(facts.order_detail_facts_rows(spark, base), F.col("ts") * F.lit(1000), LARGE_MS, LARGE_MS)
+    return sku_windows(rows, dims.product_dim_flat(spark, base))
+
+
+def sku_windows(rows: DataFrame, products: DataFrame) -> DataFrame:
     money = "decimal(16,2)"
     agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "sku_id")
            .agg(F.sum(F.col("order_price") * F.col("sku_num")).cast(money).alias("original_amount"),
                 F.sum(_zero_if_null("split_activity_amount")).cast(money).alias("activity_reduce_amount"),
                 F.sum(_zero_if_null("split_coupon_amount")).cast(money).alias("coupon_reduce_amount"),
                 F.sum("split_total_amount").cast(money).alias("order_amount")))
-    product = dims.product_dim_flat(spark, base).select(
+    product = products.select(
         "sku_id", "sku_name", "spu_id", "spu_name", F.col("tm_id").alias("trademark_id"),
         F.col("tm_name").alias("trademark_name"), "category1_id", "category1_name", "category2_id",
         "category2_name", "category3_id", "category3_name")
@@ -179,22 +217,29 @@ def sku_order_window(spark: SparkSession, base: str) -> DataFrame:
 
 def province_order_window(spark: SparkSession, base: str) -> DataFrame:
     rows = _prepare(facts.order_detail_facts_rows(spark, base), F.col("ts") * F.lit(1000), SMALL_MS, SMALL_MS)
+    return province_windows(rows, dims.provinces(spark, base))
+
+
+def province_windows(rows: DataFrame, provinces: DataFrame) -> DataFrame:
     agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "province_id")
            .agg(F.countDistinct("order_id").alias("order_count"),
                 F.sum("split_total_amount").cast("decimal(16,2)").alias("order_amount")))
-    out = agg.join(dims.provinces(spark, base), "province_id", "left")
+    out = agg.join(provinces, "province_id", "left")
     return _finish(out, SMALL_MS, ["province_id", "province_name", "order_count", "order_amount"])
 
 
 def brand_category_refund_window(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct refunded orders per user, brand and category; only the grouping keys
-    are looked up before the window, the names after it."""
     dim_rows = dims.materialized_dimensions(spark, base, dims.PRODUCT_TABLES + ("dim_base_dic",))
     product = dims.flatten_products(dim_rows, materialize=False)
+    refunds = facts.order_refund_rows(facts.landed_binlog(spark, base, *facts.REFUND_TABLES), dims.dictionary_of(dim_rows))
+    return refund_windows(_prepare(refunds, F.col("ts") * F.lit(1000), LARGE_MS, LARGE_MS), product)
+
+
+def refund_windows(refunds: DataFrame, product: DataFrame) -> DataFrame:
+    """Distinct refunded orders per user, brand and category; only the grouping keys
+    are looked up before the window, the names after it."""
     keys = product.select("sku_id", F.col("tm_id").alias("trademark_id"), "category3_id")
-    refund_rows = facts.order_refund_rows(facts.landed_binlog(spark, base, *facts.REFUND_TABLES), dims.dictionary_of(dim_rows))
-    refunds = refund_rows.join(keys, "sku_id", "left")
-    rows = _prepare(refunds, F.col("ts") * F.lit(1000), LARGE_MS, LARGE_MS)
+    rows = refunds.join(keys, "sku_id", "left")
     agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "user_id", "trademark_id", "category3_id")
            .agg(F.countDistinct("order_id").alias("refund_count")))
     tm_names = product.select(F.col("tm_id").alias("trademark_id"),
@@ -217,11 +262,15 @@ def search_rows(pages: DataFrame) -> DataFrame:
 
 
 def keyword_window(spark: SparkSession, base: str) -> DataFrame:
+    return keyword_windows(page_rows_flagged(spark, base), keywords.word_list(spark, base))
+
+
+def keyword_windows(pages: DataFrame, words: DataFrame) -> DataFrame:
     """Keyword counts per 5 s window; rows are counted per (window, phrase) before the
     phrase is split, so a popular phrase is tokenized once."""
-    rows = search_rows(page_rows_flagged(spark, base)).where(~F.col("is_late"))
+    rows = search_rows(pages).where(~F.col("is_late"))
     per_phrase = rows.groupBy("w_ms", F.col("item").alias("phrase")).agg(F.count(F.lit(1)).alias("n"))
-    tokens = keywords.phrase_keywords(per_phrase.select("phrase"), keywords.word_list(spark, base))
+    tokens = keywords.phrase_keywords(per_phrase.select("phrase"), words)
     agg = (per_phrase.join(tokens, "phrase", "inner").groupBy("w_ms", "keyword")
            .agg(F.sum("n").alias("keyword_count")))
     return _finish(agg, SMALL_MS, ["keyword", "keyword_count"])

@@ -48,16 +48,14 @@ def test_large_days_and_shards_have_several_writers(spark, small_partitions, tmp
     assert archive.read_day_range(spark, str(tmp_path / "days"), "20260301", "20260301").count() == 60000
 
 
-def test_backfill_replaces_and_empties_days(spark, tmp_path, monkeypatch):
+def test_backfill_replaces_and_empties_days(spark, tmp_path):
     days = [dt.date(2026, 3, d) for d in (1, 2, 3)]
 
-    def job(rows):
-        return {"visits": lambda spark, base: spark.createDataFrame(rows, "cur_date date, n int")}
+    def visits(rows):
+        return {"visits": spark.createDataFrame(rows, "cur_date date, n int")}
 
-    monkeypatch.setattr(backfill, "WINDOW_METRICS", job([(d, 1) for d in days]))
-    backfill.replace_days(spark, "", str(tmp_path))
-    monkeypatch.setattr(backfill, "WINDOW_METRICS", job([(days[0], 7), (days[2], 8)]))
-    backfill.replace_days(spark, "", str(tmp_path), first=days[1], last=days[2])
+    backfill.replace_days(spark, visits([(d, 1) for d in days]), str(tmp_path))
+    backfill.replace_days(spark, visits([(days[2], 8)]), str(tmp_path), first=days[1], last=days[2])
     assert {r.cur_date: r.n for r in spark.read.parquet(str(tmp_path / "visits")).collect()} == {days[0]: 1, days[2]: 8}
 
 
