@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwave.session import shared_folder
 from shopwave.sources import archive, topics
 
 DEFAULT_FIRST_DAY = "20260305"
@@ -18,9 +19,11 @@ def day_partitioned_archive(spark: SparkSession, base: str) -> DataFrame:
 
 def archive_day_range(spark: SparkSession, base: str, first: str = DEFAULT_FIRST_DAY,
                       last: str = DEFAULT_LAST_DAY) -> DataFrame:
-    """Archived app log messages of an inclusive day range (``yyyyMMdd`` bounds)."""
-    rows = archive.archive_rows(topics.read_topic(spark, base, topics.APP_LOG))
-    return archive.select_day_range(rows, first, last)
+    """Archive the app log and read an inclusive range of days (``yyyyMMdd`` bounds) from it.
+    Only the folders of these days are opened."""
+    path = f"{shared_folder(spark)}/app_log"
+    archive_app_log(spark, base, path)
+    return archive.read_day_range(spark, path, first, last)
 
 
 def archive_app_log(spark: SparkSession, base: str, path: str) -> None:
