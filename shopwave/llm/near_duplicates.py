@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwave.llm.rows import ROW, numbered
 from shopwave.llm.text import mix, shingle_sets
 from shopwave.operators.components import connected_components
 from shopwave.session import drop_stored, stored, table_path
@@ -66,13 +67,13 @@ def _sketched(width: int):
     def run(batches):
         for batch in batches:
             sizes, digests, bands = [], [], []
-            for s in shingle_sets(batch.column(1), width):
+            for s in shingle_sets(batch.column("text"), width):
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 bands.append(band_keys(s) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
+                [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "digest", "bands"])
     return run
 
 
@@ -162,24 +163,22 @@ def _full_search(buckets: DataFrame, groups: DataFrame | None, sets: DataFrame,
             .applyInArrow(_links_of_cell(percent), "member long, centre long").distinct())
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` per document.
+def near_duplicate_rows(rows: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``row, doc_id, n_shingles, component_id, kept`` for rows with ``row, doc_id, text``.
 
-    Texts are linked when ``100 * shared shingles >= percent * all shingles`` of the two;
-    ``component_id`` is the smallest doc_id reachable over links and ``kept`` marks it.
-    Null or blank texts have no shingles and stay alone. Rows without a doc_id take no
-    part. Other columns of ``docs`` are ignored.
+    Ids may be missing or repeat. Of every group the row with the smallest doc_id is kept, and
+    one row only where several have it; ``component_id`` is that doc_id.
     """
-    spark = docs.sparkSession
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = stored(texts.mapInArrow(_sketched(width), "doc_id long, n_shingles long, digest binary, bands array<long>"))
-    classes = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    firsts = sketches.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    keyed = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    spark = rows.sparkSession
+    sketches = stored(rows.select("row", "doc_id", "text").mapInArrow(_sketched(width), f"row {ROW}, doc_id long, n_shingles long, digest binary, bands array<long>"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    classes = stored(sketches.where("digest is not null").groupBy("digest").agg(F.min(place).alias("first")).withColumn("id", F.monotonically_increasing_id()))
+    firsts = sketches.join(classes.select("first.row", "id"), "row")
+    keyed = firsts.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("bucket")
     buckets = stored(keyed.join(shared, "bucket", "left_semi"))
-    wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "id long, shingles array<long>"))
+    wanted = classes.join(buckets.select("id").distinct(), "id", "left_semi").select("first.row", "id")
+    sets = stored(rows.join(wanted, "row").select("id", "text").mapInArrow(_sets(width), "id long, shingles array<long>"))
 
     groups, turn = None, 0
     while True:
@@ -194,11 +193,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         turn = turn + 1 if found or not turn else CENTRE_TURNS
     drop_stored(spark, sets)
     drop_stored(spark, buckets)
-    heads = classes.withColumn("grp", F.col("id")) if groups is None else classes.join(groups, "id", "left")
-    heads = heads.select("digest", F.coalesce("grp", "id").alias("component_id"))
+    if groups is None:
+        heads = classes.select("digest", F.col("first").alias("head"))
+    else:
+        grouped = classes.join(groups, "id", "left").withColumn("grp", F.coalesce("grp", "id"))
+        heads = grouped.join(grouped.groupBy("grp").agg(F.min("first").alias("head")), "grp").select("digest", "head")
+    alone = F.col("head").isNull()
     return (sketches.join(heads, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("row", "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+                    (alone | (F.col("head.row") == F.col("row"))).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` per document.
+
+    Texts are linked when ``100 * shared shingles >= percent * all shingles`` of the two;
+    ``component_id`` is the smallest doc_id reachable over links and ``kept`` marks it, once
+    where rows repeat. Null or blank texts have no shingles and stay alone. Rows without a
+    doc_id take no part. Other columns of ``docs`` are ignored.
+    """
+    rows = numbered(docs).where("doc.doc_id is not null").select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text")
+    return near_duplicate_rows(rows, width, percent).drop("row")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -11,8 +11,8 @@ the text before them. They learn from a bounded sample of distinct strings:
   paths, values after a word like "commit"), ordinary words, and look-alikes made from the
   examples and words, so that a corpus without harmless numbers and ids teaches them too.
 
-Each kind has its own threshold, the lowest that keeps held-out strings of that kind at the
-wanted precision.
+Each kind has its own threshold, low enough to miss little and high enough to keep held-out
+strings of that kind at the wanted precision.
 
 Patterns use possessive repeats and start only where a match can begin, so time grows with
 the length of a text even for pages of digits.
@@ -28,6 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopwave.llm.rows import numbered
 from shopwave.session import stored, table_path
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -42,10 +43,10 @@ FORMS = {
 
 #: Looser forms that the trees judge.
 PROPOSALS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,64}+\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z]{2,12}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++\x20?(?:\.|[(\[]dot[)\]])\x20?[A-Za-z]{2,}+",
     "card": r"(?<![0-9])(?:[0-9]{4}[\x20-]?){3}[0-9]{1,7}(?![0-9])",
     "phone": r"(?<![0-9+])(?:\+?[0-9]{1,3}[\x20.-]?)?\([0-9]{2,4}\)[\x20.-]?[0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])",
-    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]{0,40}[0-9])(?=[0-9_/+-]{0,40}[A-Za-z])[A-Za-z0-9_/+-]{12,}+",
+    "secret": r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+",
 }
 
 CLUE = r"(?i)(?:password|passwd|secret|token|api.?key|credential)[\x20\"':=]{1,5}$"
@@ -53,6 +54,10 @@ PAID = r"(?i)(?:card|visa|amex|credit|debit|pay(?:ment)?|paid)[^0-9]{0,12}$"
 #: Words before a harmless number or id, and forms of one: a year between separators, a UUID.
 HARMLESS = r"(?i)\b(?:order|invoice|commit|revision|build|version|isbn|issn|doi|uuid|ticket|tracking|serial|checksum|digest|sha-?[0-9]*|md5)(?:\x20(?:no|number|id|hash))?[\x20\"'#:=/.]{1,5}$"
 DATED = r"(?:^|[/_-])(?:19|20)[0-9]{2}(?:[/_-]|$)|^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
+#: Words before a phone number, a year in brackets as in a citation, and the end of a sentence.
+CALLED = r"(?i)\b(?:phone|tel|telephone|mobile|cell|fax|call|dial|whatsapp|sms)[^A-Za-z0-9(+]{0,4}$"
+CITED = r"\((?:19|20)[0-9]{2}\)"
+STOPPED = r"[A-Za-z0-9-]\.\x20"
 SAMPLE_STRINGS, SAMPLE_DOCUMENTS, SAMPLE_WORDS, PRECISION = 1000, 1000, 40, 0.98
 
 
@@ -81,10 +86,9 @@ def _valid() -> Column:
             .otherwise(n.between(9, 15)))
 
 
-def _found(docs: DataFrame) -> DataFrame:
+def _found(rows: DataFrame) -> DataFrame:
     """``row, doc_id`` and, for each match, its kind, text, start and end. Matches that do
     not hold up have no kind, nor has the one row of a document without any."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     every = F.concat(*(_matches(k, p, True) for k, p in FORMS.items()), *(_matches(k, p, False) for k, p in PROPOSALS.items()))
     matches = rows.select("row", "doc_id", F.explode_outer(F.when(F.col("text").rlike(r"[0-9@]|[(\[]at[)\]]"), every)).alias("m")).select("row", "doc_id", "m.*")
     order = Window.partitionBy("row", "certain", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
@@ -94,7 +98,7 @@ def _found(docs: DataFrame) -> DataFrame:
     return placed.withColumns({c: F.when(holds, F.col(c)) for c in ("kind", "certain")}).drop("at", "gap")
 
 
-FEATURES = ("kind", "length", "digits", "letters", "capitals", "symbols", "turns", "fits", "clue", "paid", "harmless", "dated")
+FEATURES = ("kind", "length", "digits", "letters", "capitals", "symbols", "turns", "fits", "clue", "paid", "harmless", "dated", "called", "cited", "stopped")
 
 
 def _fits() -> Column:
@@ -107,11 +111,11 @@ def _features(spans: DataFrame) -> DataFrame:
     hit = F.col("hit")
     count = {"digits": "[^0-9]", "letters": "[^A-Za-z]", "capitals": "[^A-Z]", "symbols": "[A-Za-z0-9]"}
     return (spans.withColumns({name: F.length(F.regexp_replace(hit, other, "")).cast("double") for name, other in count.items()})
-            .withColumns({name: F.col("before").rlike(words).cast("double") for name, words in (("clue", CLUE), ("paid", PAID), ("harmless", HARMLESS))})
+            .withColumns({name: F.col("before").rlike(words).cast("double") for name, words in (("clue", CLUE), ("paid", PAID), ("harmless", HARMLESS), ("called", CALLED))})
+            .withColumns({name: hit.rlike(form).cast("double") for name, form in (("dated", DATED), ("cited", CITED), ("stopped", STOPPED))})
             .withColumn("length", F.length(hit).cast("double"))
             .withColumn("turns", F.regexp_count(hit, F.lit("[0-9][A-Za-z]|[A-Za-z][0-9]")).cast("double"))
-            .withColumn("fits", _fits().cast("double"))
-            .withColumn("dated", hit.rlike(DATED).cast("double")))
+            .withColumn("fits", _fits().cast("double")))
 
 
 def _judge():
@@ -123,6 +127,7 @@ def _label() -> Column:
     before = F.col("before")
     return (F.when(F.col("certain") | before.rlike(CLUE), 1.0)
             .when(F.col("kind") == 2, (_fits() | before.rlike(PAID)).cast("double"))
+            .when((F.col("kind") == 3) & before.rlike(CALLED), 1.0)
             .when((F.col("kind") == 4) & (before.rlike(HARMLESS) | F.col("hit").rlike(DATED)), 0.0))
 
 
@@ -137,8 +142,12 @@ def _labelled_strings(found: DataFrame) -> DataFrame:
 
 
 def _look_alikes(strings: DataFrame, words: DataFrame) -> DataFrame:
-    """Card numbers with another last digit, secrets as they stand after "commit" and, still
-    examples, without any word, and dated ids, dated paths and UUIDs made from words."""
+    """Strings in the forms of proposals that are known to be private or not by how they are made.
+
+    From the examples: card numbers with another last digit, secrets as they stand after
+    "commit" and, still examples, without any word. From words: dated ids, dated paths and
+    UUIDs; phone numbers and, against them, volume, year and pages of a citation; addresses
+    written with "(at)" and, against them, sentences that end after such a bracket."""
     def made(rows: DataFrame, kind: int, hit: Column, before: str, label: float) -> DataFrame:
         return rows.select(F.lit(kind).alias("kind"), hit.alias("hit"), F.lit(before).alias("before"), F.lit(label).alias("label"))
 
@@ -148,54 +157,67 @@ def _look_alikes(strings: DataFrame, words: DataFrame) -> DataFrame:
     number, digest = F.lpad(F.pmod(F.xxhash64("hit"), F.lit(10 ** 6)).cast("string"), 6, "0"), F.md5(hit.cast("binary"))
     uuid = F.concat_ws("-", *(F.substring(digest, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
     year = (F.pmod(F.xxhash64("hit"), F.lit(40)) + 1990).cast("string")
+    number_of = {n: F.pmod(F.xxhash64("hit", F.lit(n)), F.lit(10 ** n - 10 ** (n - 1))) + 10 ** (n - 1) for n in (2, 3, 4)}
+    area, first, last = number_of[3], F.pmod(F.xxhash64("hit", F.lit(0)), F.lit(900)) + 100, number_of[4]
+    phone = F.concat(F.lit("("), area, F.lit(") "), first, F.lit("-"), last)
+    pages = F.concat(F.lit("("), year, F.lit(") "), first, F.lit("-"), first + number_of[2])
+    host, at = F.lower(F.reverse(word)), F.when(F.length("hit") % 2 == 0, " (at) ").otherwise("[at]")
     return functools.reduce(DataFrame.unionByName, [
+        made(some, 3, phone, "", 1.0), made(some, 3, F.concat(F.lit("1 "), phone), "", 1.0), made(some, 3, pages, "", 0.0), made(some, 3, F.concat(area, F.lit(" "), pages), "", 0.0),
+        made(some, 0, F.concat(F.lower(word), at, host, F.lit(".com")), "", 1.0), made(some, 0, F.concat(F.lower(word), at, host, F.lit(" (dot) org")), "", 1.0),
+        made(some, 0, F.concat(F.lower(word), F.lit(" (at) "), host, F.lit(". "), F.initcap(word)), "", 0.0),
         made(cards, 2, F.concat(F.expr("left(hit, length(hit) - 1)"), ((F.right(hit, F.lit(1)).cast("int") + 1) % 10).cast("string")), "", 0.0),
         made(secrets, 4, hit, "commit ", 0.0), made(secrets, 4, hit, "", 1.0),
         made(some, 4, F.concat_ws("-", word, year, number), "", 0.0), made(some, 4, F.concat(F.lit("/"), word, F.lit("/"), year, F.lit("/05/"), word), "", 0.0),
         made(some, 4, uuid, "", 0.0)])
 
 
-def learn_judge(docs: DataFrame, found: DataFrame):
+def learn_judge(rows: DataFrame, found: DataFrame):
     """Boosted trees and a threshold per kind, from a bounded number of distinct strings and
-    ``SAMPLE_WORDS`` words of each of ``SAMPLE_DOCUMENTS`` documents. None if the sample lacks
+    ``SAMPLE_WORDS`` words of each of ``SAMPLE_DOCUMENTS`` documents. Every kind has the same
+    weight, however rare. None if the sample lacks
     examples."""
     strings = _labelled_strings(found)
-    texts = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS).select("text")
+    chosen = rows.where(F.col("text").isNotNull()).select("row", F.xxhash64("doc_id").alias("place")).orderBy("place", "row").limit(SAMPLE_DOCUMENTS)
+    texts = rows.join(F.broadcast(chosen), "row", "left_semi")
     words = texts.select(F.explode(F.slice(F.regexp_extract_all("text", F.lit(r"[^\s]+"), F.lit(0)), 1, SAMPLE_WORDS)).alias("hit"))
     words = stored(words.where(F.length(F.regexp_replace("hit", "[^0-9]", "")) < 4).where(~F.col("hit").rlike("@|[0-9][a-z]|[A-Za-z][0-9]")).distinct())
     plain = words.select(F.lit(4).alias("kind"), "hit", F.lit("").alias("before"), F.lit(0.0).alias("label"))
     every = strings.unionByName(plain).unionByName(_look_alikes(strings, words))
-    turn = F.row_number().over(Window.partitionBy("kind", "label").orderBy(F.xxhash64("hit"), "hit", "before"))
-    sample = stored(_judge().transform(_features(every.withColumn("test", turn % 4 == 0))).select("kind", "label", "features", "test"))
+    alike = Window.partitionBy("kind", "label")
+    turn = F.row_number().over(alike.orderBy(F.xxhash64("hit"), "hit", "before"))
+    every = every.withColumn("weight", 1000 / F.count(F.lit(1)).over(alike)).withColumn("test", turn % 4 == 0)
+    sample = stored(_judge().transform(_features(every)).select("kind", "label", "features", "weight", "test"))
     if sample.where(~F.col("test")).select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=5, seed=1).fit(sample.where(~F.col("test")))
+    model = GBTClassifier(weightCol="weight", maxIter=10, maxDepth=8, seed=1).fit(sample.where(~F.col("test")))
     scored = model.transform(sample.where("test")).select("kind", "label", (F.floor(vector_to_array("probability")[1] * 100) / 100).alias("p"))
     by_score = scored.groupBy("kind", "p").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).orderBy(F.desc("p")).collect()
     return model, [_threshold([r for r in by_score if r.kind == k]) for k in range(len(KINDS))]
 
 
 def _threshold(by_score: list) -> float:
-    """The lowest score that keeps the wanted precision; a half where no example is held out."""
+    """A score between the lowest that keeps the wanted precision and the one below it; a half
+    where no example is held out."""
     if not sum(r.right for r in by_score):
         return 0.5
     threshold, right, total = 1.0, 0.0, 0
-    for r in by_score:
+    for r, below in zip(by_score, [*(r.p for r in by_score[1:]), 0.0]):
         right, total = right + r.right, total + r["all"]
         if right >= PRECISION * total:
-            threshold = r.p
+            threshold = (r.p + below) / 2
     return max(0.5, threshold)
 
 
-def private_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, spans`` per row of ``docs``; a span has ``start, kind, end, certain``: code
+def spans_of_rows(rows: DataFrame) -> DataFrame:
+    """``row, doc_id, spans`` for rows with ``row, doc_id, text``; a span has ``start, kind, end, certain``: code
     points, end exclusive, kind as its place in ``KINDS``. Spans are in order.
 
     Every certain span is there. Proposals are added where the trees accept them and no
-    certain span overlaps. Null texts have no spans. Other columns are ignored.
+    certain span overlaps. Null texts have no spans.
     """
-    found = stored(_found(docs))
-    judge = learn_judge(docs, found.where("kind is not null"))
+    found = stored(_found(rows))
+    judge = learn_judge(rows, found.where("kind is not null"))
     certain = found.where(F.col("kind").isNull() | F.col("certain")).select("row", "doc_id", "kind", "certain", "start", "end")
     spans = certain
     if judge:
@@ -211,15 +233,24 @@ def private_spans(docs: DataFrame) -> DataFrame:
     spans = spans.withColumn("free", free).where(F.col("kind").isNull() | F.col("certain") | F.col("free"))
     nothing = rest.select("row", "doc_id", *(F.lit(None).cast(t).alias(c) for c, t in (("kind", "int"), ("certain", "boolean"), ("start", "long"), ("end", "long"))))
     span = F.when(F.col("kind").isNotNull(), F.struct("start", "kind", "end", "certain"))
-    return spans.drop("free").unionByName(nothing).groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans")).drop("row")
+    return spans.drop("free").unionByName(nothing).groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(span)).alias("spans"))
+
+
+def private_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id, spans`` per row of ``docs``, also where ids repeat or are missing. Other columns
+    than ``doc_id`` and ``text`` are ignored."""
+    return spans_of_rows(_texts(numbered(docs))).drop("row")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text")
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every private span of ``text`` replaced by its kind in brackets. All
-    rows and other columns stay as they are."""
-    spans = private_spans(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("spans"))
-    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("key"))
-    joined = keyed.join(spans.withColumnRenamed("doc_id", "key"), "key", "left")
+    rows and other columns stay as they are; ids may repeat or be missing."""
+    rows = numbered(docs)
+    joined = rows.join(spans_of_rows(_texts(rows)).where(F.size("spans") > 0).select("row", "spans"), "row", "left")
     text, names = F.col("doc.text"), F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     empty = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("done"))
 

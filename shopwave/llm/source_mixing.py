@@ -57,14 +57,14 @@ def mix_sources(docs: DataFrame, levels: tuple[str, ...] = LEVELS, share: float
     """``doc_id``, the levels, ``n_tokens`` and ``epoch`` (from 0) for every time a document
     is taken.
 
-    ``docs`` has ``doc_id``, the levels as text and ``n_tokens``. The budget is ``share`` of
+    ``docs`` has ``doc_id`` of any type, the levels as text and ``n_tokens``. The budget is ``share`` of
     all tokens. Siblings weigh their tokens to the power of ``smoothing``, which lifts small
     sources. A leaf's last document may exceed its budget in part. Null levels count as the
     value ``unknown``; rows without a doc_id or without tokens are never taken.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     rows = stored(docs.where((F.col("n_tokens") > 0) & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("n_tokens").cast("long").alias("n_tokens"),
+        "doc_id", F.col("n_tokens").cast("long").alias("n_tokens"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(n) for c, n in zip(levels, names))))
     leaves = rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"), F.count(F.lit(1)).alias("docs"))
     total = rows.agg(F.sum("n_tokens")).first()[0] or 0

@@ -25,10 +25,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwave.llm.rows import numbered
 from shopwave.session import shared_folder, stored, table_path
 
 ROLL_BYTES = 256 << 20
 RANGE_ENTRIES = 50000
+#: Archives write years with four digits.
+FIRST_TIME, LAST_TIME = datetime(1, 1, 2, tzinfo=timezone.utc), datetime(9999, 12, 30, tzinfo=timezone.utc)
 _INDEX = "url_key string, captured_at timestamp, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 _FIELDS = pa.schema([("url_key", pa.string()), ("captured_at", pa.timestamp("us", "UTC")), ("page_id", pa.int64()), ("payload_bytes", pa.int64()),
                      ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
@@ -180,14 +183,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     executors reach, and return the ``file, records`` that make up the archive.
 
     Pages with equal content of ``least_bytes`` or more refer to the smallest page_id among
-    them. Null content is empty. Rows without a page_id are left out.
+    them. Null content is empty. Equal rows give a record each. Rows without a page_id are left
+    out, and a missing capture time becomes the first second of 1970.
     """
-    pages = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long").alias("page_id"), "url", "captured_at", "html")
+    time = F.coalesce("doc.captured_at", F.timestamp_seconds(F.lit(0)))
+    pages = numbered(pages).where("doc.page_id is not null").select(
+        "row", F.col("doc.page_id").cast("long").alias("page_id"), "doc.url", F.greatest(F.least(time, F.lit(LAST_TIME)), F.lit(FIRST_TIME)).alias("captured_at"), "doc.html")
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    digests = stored(pages.where(F.length(payload) >= least_bytes).select("page_id", F.sha1(payload).alias("digest")))
+    digests = stored(pages.where(F.length(payload) >= least_bytes).select("row", "page_id", F.sha1(payload).alias("digest")))
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last").drop("last")
-    revisits = digests.join(firsts, "digest").where("page_id <> refers_to").select("page_id", "refers_to")
-    return stored(pages.join(revisits, "page_id", "left").mapInArrow(_write(folder), "file string, records long"))
+    revisits = digests.join(firsts, "digest").where("page_id <> refers_to").select("row", "refers_to")
+    return stored(pages.join(revisits, "row", "left").mapInArrow(_write(folder), "file string, records long"))
 
 
 def capture_history(archive: DataFrame, folder: str) -> DataFrame:
@@ -201,9 +207,9 @@ def capture_history(archive: DataFrame, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Archive the pages table and list its captures. The table has no capture times; page
-    ids count captures, so each stands for one second."""
+    ids count captures, so each stands for one second, and time starts anew after 68 years."""
     pages = spark.read.parquet(table_path(base, "pages"))
     folder = shared_folder(spark)
-    timed = pages.withColumn("captured_at", F.timestamp_seconds(F.lit(1704067200) + F.col("page_id")))
+    timed = pages.withColumn("captured_at", F.timestamp_seconds(F.lit(1704067200) + F.pmod("page_id", F.lit(1 << 31))))
     history = capture_history(write_archives(timed, folder), folder)
     return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")

@@ -38,3 +38,20 @@ def test_texts_are_whole(spark):
         parts[r.doc_id] += r.text
     assert parts == {1: texts[1], 4: "one"}
     assert pack_texts(docs.limit(0)).count() == 0
+
+
+def test_short_texts_of_one_source_fill_sequences():
+    sequences = best_fit([(20, i, "s") for i in range(100_000)], 4096)
+    assert 100_000 * 20 > 0.95 * 4096 * len(sequences)
+
+
+def test_a_very_long_text_is_cut_once(spark):
+    text = "some words " * 500_000
+    parts = pack_texts(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")).collect()
+    assert "".join(r.text for r in sorted(parts, key=lambda r: r.first_token)) == text and len(parts) == 245
+
+
+def test_equal_and_missing_ids(spark):
+    rows = [(1, "a b c", "s")] * 2 + [(1, "d e", "s"), (None, "f", "s")]
+    got = pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"), capacity=2).collect()
+    assert sorted(r.text for r in got) == ["a b ", "a b ", "c", "c", "d e", "f"]

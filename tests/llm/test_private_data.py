@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shopwave.llm.private_data import KINDS, private_spans, redact
+from shopwave.llm.private_data import KINDS, _found, private_spans, redact
 
 
 def _luhn(number):
@@ -82,6 +82,18 @@ def test_repeated_strings_do_not_crowd_out_examples(spark):
     assert [r.text for r in out] == ["some plain words and password=[SECRET] now"]
 
 
+def test_citations_and_sentences_stay(spark):
+    """Numbers and addresses are made up; the first three only look like them."""
+    texts = {1: "see Journal 521 (2015) 436-444 for it", 2: "in Letters (1998) 120-131 too", 3: "they sat (at) home. Then it rained",
+             4: "ask at (212) 555-0147 today", 5: "write to someone (at) example.com now", 6: f"key {'a' * 60}7f3a9c1e6c02f44b"}
+    docs = spark.createDataFrame([*_corpus(), *((700 + i, t, "e") for i, t in texts.items())], "doc_id long, text string, spans string")
+    out = {r.doc_id - 700: r.text for r in redact(docs).collect()}
+    assert [out[i] for i in (1, 2, 3)] == [texts[i] for i in (1, 2, 3)]
+    assert out[4] == "ask at [PHONE] today" and out[5] == "write to [EMAIL] now"
+    proposals = _found(spark.createDataFrame([(1, 1, texts[6])], "row long, doc_id long, text string")).where("kind = 4")
+    assert [r.hit for r in proposals.collect()] == [texts[6][4:]]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_find(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -52,3 +52,11 @@ def test_history(spark):
 def test_no_pages(spark):
     folder = shared_folder(spark)
     assert capture_history(write_archives(spark.createDataFrame([], "page_id long, url string, html string, captured_at timestamp"), folder), folder).count() == 0
+
+
+def test_equal_rows_large_ids_and_missing_times(spark):
+    rows = [(1, None, "a", None)] * 2 + [(300_000_000_000, "http://a.example/", "a", None), (None, None, "a", None)]
+    folder = shared_folder(spark)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, captured_at timestamp")
+    got = capture_history(write_archives(pages, folder), folder).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in got) == [(1, "response", None), (1, "response", None), (300_000_000_000, "revisit", 1)]
