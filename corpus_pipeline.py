@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, base)``, where ``docs`` is what the stage before it kept and
 ``base`` the folder of corpus tables. All but the last return the columns of ``documents``.
+Documents are told apart by their rows, so ids may be missing or repeat: of equal rows one stays,
+and different texts with one id are different documents.
 """
 
 from __future__ import annotations
@@ -10,27 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwave.llm.language_profiles import keep_identified
-from shopwave.llm.near_duplicates import near_duplicates
+from shopwave.llm.near_duplicates import near_duplicate_rows
 from shopwave.llm.packing import pack_texts
 from shopwave.llm.private_data import redact
+from shopwave.llm.rows import numbered
 from shopwave.llm.source_mixing import mix_sources, with_domain
 from shopwave.session import stored, table_path
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``chosen``, columns as they are."""
-    keys = chosen.select(F.col("doc_id").alias("chosen_doc_id"))
-    return docs.join(keys, F.col("doc_id") == F.col("chosen_doc_id"), "left_semi")
-
-
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
     return keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """Keep the first document of every near-duplicate group, and one of equal rows."""
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text")
+    return rows.join(near_duplicate_rows(texts).where("kept"), "row", "left_semi").select("doc.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,7 +39,9 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Bring domains, languages and sources to their weights, each document at most once."""
-    return _only(docs, mix_sources(with_domain(docs), share=0.8, max_epochs=1))
+    rows = numbered(docs)
+    taken = mix_sources(with_domain(rows.select(F.col("row").alias("doc_id"), "doc.lang", "doc.source", "doc.text")), share=0.8, max_epochs=1)
+    return rows.join(taken.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
