@@ -39,9 +39,10 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Bring domains, languages and sources to their weights, each document at most once."""
-    rows = numbered(docs)
-    taken = mix_sources(with_domain(rows.select(F.col("row").alias("doc_id"), "doc.lang", "doc.source", "doc.text")), share=0.8, max_epochs=1)
-    return rows.join(taken.select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    taken = mix_sources(with_domain(rows.select(F.col("key").alias("doc_id"), "doc.lang", "doc.source", "doc.text")), share=0.8, max_epochs=1)
+    return rows.join(taken.select(F.col("doc_id").alias("key")), "key", "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
