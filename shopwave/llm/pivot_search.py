@@ -9,6 +9,8 @@ bound until none left can enter the best k.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,7 @@ from shopwave.llm.vectors import search_blocks, usable_vectors
 from shopwave.session import table_path
 
 PIVOTS, PIVOT_SAMPLE, STEP = 32, 2048, 512
-#: Larger components are cut to this size, so that inner products fit 64-bit integers.
-LIMIT = 1 << 27
+LONG = np.iinfo(np.int64)
 
 
 def choose_pivots(sample: np.ndarray, n: int = PIVOTS) -> np.ndarray:
@@ -30,6 +31,16 @@ def choose_pivots(sample: np.ndarray, n: int = PIVOTS) -> np.ndarray:
     return sample[chosen]
 
 
+def whole_products(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of vectors of whole numbers; those beyond 64 bits become the nearest long."""
+    large = np.linalg.norm(rows, axis=1) * max(np.linalg.norm(query), 1) >= 2.0 ** 62
+    out = np.where(large[:, None], 0, rows).astype(np.int64) @ np.where(abs(query) < 2.0 ** 62, query, 0).astype(np.int64)
+    for i in np.flatnonzero(large):
+        exact = sum(int(a) * int(b) for a, b in zip(rows[i], query))
+        out[i] = min(max(exact, LONG.min), LONG.max)
+    return out
+
+
 def pivot_search(pivots: np.ndarray, k: int):
     """A search over blocks of integer vectors; see ``search_blocks``."""
     def distances(rows: np.ndarray) -> np.ndarray:
@@ -37,19 +48,19 @@ def pivot_search(pivots: np.ndarray, k: int):
 
     def search(query_ids, queries, ids, vectors):
         table, lengths = distances(vectors), (vectors ** 2).sum(axis=1)
-        whole = vectors.astype(np.int64)
         for query_id, query, to_pivots in zip(query_ids, queries, distances(queries)):
             apart = np.abs(table - to_pivots).max(axis=1)
             size = lengths + (query ** 2).sum()
             bound = (size - apart ** 2) / 2 + size * 1e-9 + 1  # the last two cover rounding
-            order, asked = np.argsort(-bound), query.astype(np.int64)
+            bound = np.where(np.isnan(bound), np.inf, np.maximum(bound, float(LONG.min)))
+            order = np.argsort(-bound)
             found, scores = np.empty(0, np.int64), np.empty(0, np.int64)
             for at in range(0, len(order), STEP):
                 if len(scores) == k and bound[order[at]] < scores.min():
                     break
                 part = order[at:at + STEP]
                 part = part[ids[part] != query_id]
-                found, scores = np.concatenate((found, ids[part])), np.concatenate((scores, whole[part] @ asked))
+                found, scores = np.concatenate((found, ids[part])), np.concatenate((scores, whole_products(vectors[part], query)))
                 best = np.lexsort((found, -scores))[:k]
                 found, scores = found[best], scores[best]
             yield found, scores
@@ -62,12 +73,18 @@ def exact_top_k(table: DataFrame, every: int = 100, k: int = 10, scale: int = 10
     ``scale``, rounded down. Equal scores rank by vec_id.
 
     Null vectors and vectors with null or non-finite components take no part; see
-    ``usable_vectors``. Pivots come from a sample of ``PIVOT_SAMPLE`` rows, which affects
-    the speed only.
+    ``usable_vectors``. Scores beyond 64 bits are given, and ranked, as the nearest long.
+    Pivots come from a sample of about ``PIVOT_SAMPLE`` rows, which affects the speed only.
     """
-    whole = F.transform("vector", lambda x: F.greatest(F.lit(-float(LIMIT)), F.least(F.lit(float(LIMIT)), F.floor(x * scale).cast("double"))))
-    vectors = usable_vectors(table).withColumn("vector", whole)
-    sample = vectors.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).collect()
+    most = sys.float_info.max
+
+    def whole(x):
+        scaled = F.greatest(F.lit(-most), F.least(F.lit(most), x * scale))
+        return F.when(F.abs(scaled) < 2.0 ** 53, F.floor(scaled).cast("double")).otherwise(scaled)  # larger ones are whole
+
+    vectors = usable_vectors(table).withColumn("vector", F.transform("vector", whole))
+    share = F.pmod(F.xxhash64("id"), F.lit(vectors.count() // PIVOT_SAMPLE + 1))
+    sample = vectors.where(share == 0).limit(2 * PIVOT_SAMPLE).collect() or vectors.take(1)
     pivots = choose_pivots(np.array([r.vector for r in sample])) if sample else np.empty((0, 0))
     return search_blocks(vectors, every, k, pivot_search(pivots, k), "long")
 

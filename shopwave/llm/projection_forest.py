@@ -53,7 +53,7 @@ class Forest:
     def candidates(self, queries: np.ndarray, wanted: int):
         """Per query, the distinct rows of the nearest leaves, ``wanted`` or more."""
         trees, inner = self.cuts.shape
-        margins = queries @ self.planes.reshape(trees * inner, -1).T - self.cuts.ravel()
+        margins = queries @ self.planes.reshape(trees * inner, queries.shape[1]).T - self.cuts.ravel()
         for row in margins:
             side = row.tolist()
             queue = [(0.0, tree, 0) for tree in range(trees)]

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,8 +155,8 @@ def _cut_segments(length: int, shards: int):
         found: dict[int, tuple[list, list, list, list]] = {}
         first: dict[bytes, int] = {}
         covered: list[int] = []
-        for row in texts.sort_by("doc_id").to_batches(max_chunksize=64):
-            for doc, value in zip(row.column("doc_id").to_pylist(), row.column("data")):
+        for row in texts.append_column("place", pa.array(_places(texts))).sort_by("doc_id").to_batches(max_chunksize=64):
+            for doc, place, value in zip(row.column("doc_id").to_pylist(), row.column("place").to_pylist(), row.column("data")):
                 text = value.as_py()
                 keys, around, several, runs = anchors(text, length)
                 wanted = (_shard(around, shards).astype(np.uint64) << np.uint64(32)) | (around & np.uint64(0xFFFFFFFF))
@@ -167,12 +168,12 @@ def _cut_segments(length: int, shards: int):
                     segment = text[a:b]
                     holder = first.setdefault(segment, doc)
                     if holder != doc:
-                        covered += (doc, a, b)
+                        covered += (doc, place + a, place + b)
                     else:
                         own, docs, starts, parts = found.setdefault(s, ([], [], [], []))
                         own.append(key)
                         docs.append(doc)
-                        starts.append(a)
+                        starts.append(place + a)
                         parts.append(segment)
         grp = texts.column("grp")[0].as_py() if len(texts) else 0
         rows = []
@@ -185,6 +186,18 @@ def _cut_segments(length: int, shards: int):
     return run
 
 
+def _places(texts: pa.Table) -> np.ndarray:
+    """Where each row's text begins when the texts of one doc_id are laid end to end in their own
+    order. This tells such rows apart, alike in every task."""
+    ids, places = texts.column("doc_id").to_numpy(), np.zeros(len(texts), np.int64)
+    if len(np.unique(ids)) < len(ids):
+        order = pc.sort_indices(texts, sort_keys=[("doc_id", "ascending"), ("data", "ascending")]).to_numpy()
+        sizes = pc.binary_length(texts.column("data")).to_numpy().astype(np.int64)[order]
+        begins, opens = np.cumsum(sizes) - sizes, np.diff(ids[order], prepend=ids[order[0]] - 1) != 0
+        places[order] = begins - begins[opens][np.cumsum(opens) - 1]
+    return places
+
+
 _RANGES = pa.schema([("grp", pa.int64()), ("ranges", pa.binary())])
 
 
@@ -251,11 +264,12 @@ def _removed(texts: pa.Table, ranges: pa.Table) -> pa.Table:
     found = np.concatenate([np.empty(0, np.int64), *(_array(r.as_py()) for r in ranges.column("ranges"))]).reshape(-1, 3)
     found = found[np.lexsort((found[:, 1], found[:, 0]))]
     docs, rows = found[:, 0], []
-    for doc, value in zip(texts.column("doc_id").to_pylist(), texts.column("data")):
+    for doc, place, value in zip(texts.column("doc_id").to_pylist(), _places(texts).tolist(), texts.column("data")):
         text = value.as_py()
         kept, spans, gone, done = [], 0, 0, 0
         last = -1
-        for _, a, b in found[np.searchsorted(docs, doc):np.searchsorted(docs, doc, "right")].tolist():
+        own = found[np.searchsorted(docs, doc):np.searchsorted(docs, doc, "right"), 1:] - place
+        for a, b in own[np.searchsorted(own[:, 0], 0):np.searchsorted(own[:, 0], len(text))].tolist():
             if a > last:
                 kept.append(text[done:a])
                 spans += 1
@@ -271,8 +285,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     bytes and longest runs removed, and the rest as bytes.
 
     Matches are judged on the input and never cross documents; ``length`` is 32 to 79.
-    Null texts are empty. Rows without a doc_id take no part; of rows with equal doc_id
-    none removes text of another. Other columns of ``docs`` are ignored.
+    Null texts are empty. Rows without a doc_id take no part. Rows with equal doc_id never
+    remove text of each other, and each loses only what its own text repeats. Other columns
+    of ``docs`` are ignored.
     """
     if not 2 * ANCHOR_BYTES <= length < 64 + ANCHOR_BYTES:
         raise ValueError("length must be 32 to 79")
@@ -280,7 +295,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     total = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     shards = total // GROUP_BYTES + 1
-    texts = texts.withColumn("grp", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+    texts = texts.withColumn("grp", F.pmod(F.xxhash64("doc_id", "data"), F.lit(shards)))
     shared = (texts.mapInArrow(_count_anchors(length, shards), "shard long, halves binary, grps binary")
               .groupBy("shard").applyInArrow(_shared_anchors, "grp long, shard long, halves binary"))
     segments = texts.groupBy("grp").cogroup(shared.groupBy("grp")).applyInArrow(

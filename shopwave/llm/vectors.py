@@ -38,12 +38,15 @@ def search_blocks(vectors: DataFrame, every: int, k: int, search, score: str) ->
 
     ``search(query ids, queries, candidate ids, candidates)`` yields per query arrays of
     candidate ids and scores: at least its best k, without the query itself. Higher
-    scores rank first and equal ones by id. ``score`` is the score's type.
+    scores rank first and equal ones by id. ``score`` is the score's type. Of rows with one
+    id, that with the smallest vector takes part.
     """
-    queries = vectors.where(F.col("id") % every == 0)
     n_candidates, n_queries = vectors.agg(F.count(F.lit(1)), F.count_if(F.col("id") % every == 0)).first()
     q_blocks, c_blocks = n_queries // QUERY_BLOCK + 1, n_candidates // CANDIDATE_BLOCK + 1
 
+    vectors = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+    queries = vectors.where(F.col("id") % every == 0)
+
     def block(n: int):
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 

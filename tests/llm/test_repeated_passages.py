@@ -48,6 +48,14 @@ def test_odd_texts(spark):
     _check(spark, rows, 32)
 
 
+def test_rows_that_share_an_id(spark):
+    shared = "a passage that several of these made up texts hold, word for word"
+    texts = [(1, shared), (2, "before " + shared), (2, "nothing of it in here, though this text is long enough too"),
+             (2, "nothing of it in here, though this text is long enough too"), (3, "nothing of it in here, though this text is long enough too!")]
+    got = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in got) == sorted(texts[:1] + [(2, "before ")] + texts[2:4] + [(3, "!")])
+
+
 def test_no_rows(spark):
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

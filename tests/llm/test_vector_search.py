@@ -46,6 +46,14 @@ def test_fewer_candidates_than_k(spark):
     assert [(r.query_id, r["rank"], r.vec_id) for r in sorted(got)] == [(0, 1, 100), (0, 2, 1), (100, 1, 0), (100, 2, 1)]
 
 
+def test_large_components_and_repeated_ids(spark):
+    rows = [(0, [1.0, 0.0], 0), (1, [200000.0, 5.0], 0), (2, [140000.0, 7.0], 0), (2, [140000.0, 7.0], 0), (3, [3e38, 0.0], 0), (4, [-3e38, 0.0], 0)]
+    got = exact_top_k(_table(spark, rows)).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(3, 2 ** 63 - 1), (1, 200000 << 20), (2, 140000 << 20), (4, -2 ** 63)]
+    near = nearest_neighbours(_table(spark, rows[:4])).orderBy("rank").collect()
+    assert [r.vec_id for r in near] == [1, 2]
+
+
 def test_nearest_neighbours_scores_and_order(spark):
     rows = _rows()
     ids, vectors = _usable(rows, False)
