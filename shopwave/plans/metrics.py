@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwave.functions.shoptime import shop_day_of_ms, wall_text_to_ts
@@ -199,20 +199,27 @@ def sku_order_window(spark: SparkSession, base: str) -> DataFrame:
     return sku_windows(rows, dims.product_dim_flat(spark, base))
 
 
+def sku_amounts() -> dict[str, Column]:
+    """The sums kept per sku."""
+    sums = {"original_amount": F.sum(F.col("order_price") * F.col("sku_num")),
+            "activity_reduce_amount": F.sum(_zero_if_null("split_activity_amount")),
+            "coupon_reduce_amount": F.sum(_zero_if_null("split_coupon_amount")),
+            "order_amount": F.sum("split_total_amount")}
+    return {name: total.cast("decimal(16,2)") for name, total in sums.items()}
+
+
 def sku_windows(rows: DataFrame, products: DataFrame) -> DataFrame:
-    money = "decimal(16,2)"
     agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "sku_id")
-           .agg(F.sum(F.col("order_price") * F.col("sku_num")).cast(money).alias("original_amount"),
-                F.sum(_zero_if_null("split_activity_amount")).cast(money).alias("activity_reduce_amount"),
-                F.sum(_zero_if_null("split_coupon_amount")).cast(money).alias("coupon_reduce_amount"),
-                F.sum("split_total_amount").cast(money).alias("order_amount")))
+           .agg(*[total.alias(name) for name, total in sku_amounts().items()]))
+    return _finish(with_product_names(agg, products), LARGE_MS, ["sku_id", *SKU_PRODUCT_COLUMNS, *sku_amounts()])
+
+
+def with_product_names(windows: DataFrame, products: DataFrame) -> DataFrame:
     product = products.select(
         "sku_id", "sku_name", "spu_id", "spu_name", F.col("tm_id").alias("trademark_id"),
         F.col("tm_name").alias("trademark_name"), "category1_id", "category1_name", "category2_id",
         "category2_name", "category3_id", "category3_name")
-    out = agg.join(product, "sku_id", "left")
-    return _finish(out, LARGE_MS, ["sku_id", *SKU_PRODUCT_COLUMNS, "original_amount",
-                                   "activity_reduce_amount", "coupon_reduce_amount", "order_amount"])
+    return windows.join(product, "sku_id", "left")
 
 
 def province_order_window(spark: SparkSession, base: str) -> DataFrame:
@@ -238,20 +245,28 @@ def brand_category_refund_window(spark: SparkSession, base: str) -> DataFrame:
 def refund_windows(refunds: DataFrame, product: DataFrame) -> DataFrame:
     """Distinct refunded orders per user, brand and category; only the grouping keys
     are looked up before the window, the names after it."""
-    keys = product.select("sku_id", F.col("tm_id").alias("trademark_id"), "category3_id")
-    rows = refunds.join(keys, "sku_id", "left")
-    agg = (rows.where(~F.col("is_late")).groupBy("w_ms", "user_id", "trademark_id", "category3_id")
+    agg = (with_brand_and_category(refunds, product).where(~F.col("is_late")).groupBy("w_ms", "user_id", "trademark_id", "category3_id")
            .agg(F.countDistinct("order_id").alias("refund_count")))
+    return _finish(with_brand_names(agg, product), LARGE_MS, REFUND_COLUMNS)
+
+
+REFUND_COLUMNS = ["user_id", "trademark_id", "trademark_name", "category1_id", "category1_name", "category2_id",
+                  "category2_name", "category3_id", "category3_name", "refund_count"]
+
+
+def with_brand_and_category(refunds: DataFrame, product: DataFrame) -> DataFrame:
+    keys = product.select("sku_id", F.col("tm_id").alias("trademark_id"), "category3_id")
+    return refunds.join(keys, "sku_id", "left")
+
+
+def with_brand_names(windows: DataFrame, product: DataFrame) -> DataFrame:
     tm_names = product.select(F.col("tm_id").alias("trademark_id"),
                               F.col("tm_name").alias("trademark_name")).where(
         F.col("trademark_id").isNotNull()).dropDuplicates(["trademark_id"])
     categories = product.select("category3_id", "category3_name", "category2_id", "category2_name",
                                 "category1_id", "category1_name").where(
         F.col("category3_id").isNotNull()).dropDuplicates(["category3_id"])
-    out = agg.join(tm_names, "trademark_id", "left").join(categories, "category3_id", "left")
-    return _finish(out, LARGE_MS, ["user_id", "trademark_id", "trademark_name", "category1_id",
-                                   "category1_name", "category2_id", "category2_name", "category3_id",
-                                   "category3_name", "refund_count"])
+    return windows.join(tm_names, "trademark_id", "left").join(categories, "category3_id", "left")
 
 
 # ---------------------------------------------------------------- keywords
@@ -270,7 +285,10 @@ def keyword_windows(pages: DataFrame, words: DataFrame) -> DataFrame:
     phrase is split, so a popular phrase is tokenized once."""
     rows = search_rows(pages).where(~F.col("is_late"))
     per_phrase = rows.groupBy("w_ms", F.col("item").alias("phrase")).agg(F.count(F.lit(1)).alias("n"))
-    tokens = keywords.phrase_keywords(per_phrase.select("phrase"), words)
-    agg = (per_phrase.join(tokens, "phrase", "inner").groupBy("w_ms", "keyword")
-           .agg(F.sum("n").alias("keyword_count")))
-    return _finish(agg, SMALL_MS, ["keyword", "keyword_count"])
+    return _finish(keyword_counts(per_phrase, words, "w_ms"), SMALL_MS, ["keyword", "keyword_count"])
+
+
+def keyword_counts(phrases: DataFrame, words: DataFrame, *window: str) -> DataFrame:
+    """Split phrases that were searched ``n`` times in a window, and count their keywords."""
+    tokens = keywords.phrase_keywords(phrases.select("phrase"), words)
+    return phrases.join(tokens, "phrase", "inner").groupBy(*window, "keyword").agg(F.sum("n").alias("keyword_count"))

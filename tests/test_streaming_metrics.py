@@ -69,6 +69,39 @@ def test_order_windows(spark, tmp_path):
     assert got["provinces"] == [(0, "3", 2, 7), (5, "4", 1, 8), (86400, "3", 1, 1)]
 
 
+def _closed(spark, tmp_path, name, rows, columns, build, finish=None):
+    """Windows of made up rows ``(second, ...)``, as seconds since the first and their values."""
+    folder = str(tmp_path / f"{name}-in")
+    spark.createDataFrame(rows, f"s int, {columns}").selectExpr("*", f"({T0} + s) * 1000L ts_ms", "s div 86400 day").drop("s").coalesce(1).write.parquet(folder)
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+    streams.write_windows(build(stream), str(tmp_path / name), str(tmp_path / f"{name}-progress"), finish=finish).awaitTermination(120)
+    out = spark.read.parquet(str(tmp_path / name)).selectExpr(f"unix_seconds(stt) - {T0} s", "*").drop("stt", "edt", "cur_date", "batch")
+    return sorted(tuple(r) for r in out.collect())
+
+
+def test_registrations_and_phrases(spark, tmp_path):
+    assert _closed(spark, tmp_path, "new", [(0, False), (4, False), (3, True), (6, False), (FAR, False)], "is_late boolean", streams.register_windows) == [(0, 2), (5, 1)]
+    searches = [(0, "search", "keyword", "red tea"), (1, "home", "keyword", "red tea"), (2, "cart", "keyword", "red tea"), (3, "home", "sku_id", "7"), (FAR, "home", "keyword", "x")]
+    got = _closed(spark, tmp_path, "phrases", searches, "last_page_id string, item_type string, item string", streams.phrase_windows,
+                  lambda closed: closed.selectExpr("stt", "edt", "cur_date", "upper(phrase) phrase", "n"))
+    assert got == [(0, "RED TEA", 2)]
+
+
+def test_refunds_and_visitor_flags(spark, tmp_path):
+    products = spark.createDataFrame([("1", "b", "c"), ("2", "b", "c")], "sku_id string, tm_id string, category3_id string")
+    refunds = [(0, "5", "1", "o1"), (1, "5", "2", "o1"), (9, "5", "1", "o2"), (11, "5", "9", "o3"), (FAR, "6", "1", "o4")]
+    at = T0 % 10
+    assert at == 0 and _closed(spark, tmp_path, "refunds", refunds, "user_id string, sku_id string, order_id string",
+                               lambda rows: streams.refund_windows(rows, products)) == [(0, "5", "b", "c", 2), (10, "5", None, None, 1)]
+    folder = str(tmp_path / "flags")
+    flags = [("a", "1", 5, 2), ("a", "1", 4, 1), ("a", "1", 4, 3), ("a", "0", 4, 4), ("b", None, 4, 5)]
+    spark.createDataFrame(flags, "mid string, is_new string, day int, msg_offset long").write.parquet(folder)
+    rows = spark.readStream.schema("mid string, is_new string, day int, msg_offset long").parquet(folder)
+    streams.write_windows(streams.repair_new_visitors(rows), str(tmp_path / "repaired"), str(tmp_path / "progress")).awaitTermination(120)
+    got = spark.read.parquet(str(tmp_path / "repaired")).orderBy("msg_offset").collect()
+    assert [r.is_new for r in got] == ["1", "0", "1", "0", None]
+
+
 def test_upserted_lines_are_the_batch_lines(spark, sf0001):
     lines = replay.order_detail_upsert_stream(spark, sf0001)
     want = facts.order_detail_facts_rows(spark, sf0001).select(*facts.ORDER_DETAIL_COLUMNS, "version")
