@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwave.functions.shoptime import shop_day_of_ms
+from shopwave.operators.joins import looked_up
 from shopwave.operators.lateness import flag_late
 from shopwave.operators.shard import shard_of
 from shopwave.sources import applog, topics
@@ -42,7 +43,7 @@ def with_repaired_is_new(records: DataFrame) -> DataFrame:
 
     A device's new day is the earliest shop-zone day on which it reported ``'1'``; a
     ``'1'`` on any other day becomes ``'0'``; other values pass unchanged. The per-device
-    first day is an aggregate joined back on ``mid`` (AQE splits a hot device's rows).
+    first day is an aggregate joined back on ``mid``, without sorting a hot device's rows.
     """
     day = shop_day_of_ms(F.col("ts"))
     rows = (records.withColumn("_day", day).withColumn("is_new_raw", F.col("common.is_new"))
@@ -50,7 +51,7 @@ def with_repaired_is_new(records: DataFrame) -> DataFrame:
     new_day = (rows.where(F.col("is_new_raw") == "1")
                .groupBy("_mid")
                .agg(F.min("_day").alias("_new_day")))
-    joined = rows.join(new_day, "_mid", "left")
+    joined = rows.join(looked_up(new_day), "_mid", "left")
     repaired = (F.when((F.col("is_new_raw") == "1") & (F.col("_day") == F.col("_new_day")), F.lit("1"))
                 .when(F.col("is_new_raw") == "1", F.lit("0"))
                 .otherwise(F.col("is_new_raw")))
@@ -66,8 +67,9 @@ def repair_is_new(spark: SparkSession, base: str) -> DataFrame:
         "msg_offset", F.col("common.mid").alias("mid"), "ts", "is_new_raw", "is_new")
 
 
-def flat_pages(records: DataFrame) -> DataFrame:
-    """Flattened page records (page present, no start) with internal columns kept."""
+def flat_pages(records: DataFrame, *arrays: str) -> DataFrame:
+    """Flattened page records (page present, no start) with internal columns kept, and the
+    named ``arrays`` of displays or actions."""
     c = F.col
     return records.where(c("page").isNotNull() & c("start").isNull()).select(
         "msg_offset", "msg_partition",
@@ -77,8 +79,7 @@ def flat_pages(records: DataFrame) -> DataFrame:
         "is_new",
         c("page.page_id").alias("page_id"), c("page.last_page_id").alias("last_page_id"),
         c("page.item").alias("item"), c("page.item_type").alias("item_type"),
-        c("page.during_time").alias("during_time"), "ts",
-        "displays", "actions")
+        c("page.during_time").alias("during_time"), "ts", *arrays)
 
 
 def page_stream_rows(records: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ PAGE_LOG_COLUMNS = ("msg_offset", "mid", "sid", "uid", "ar", "ch", "vc", "ba", "
 
 def page_rows(spark: SparkSession, base: str) -> DataFrame:
     """Page records with ``msg_partition`` (for event-time jobs), without the arrays."""
-    return flat_pages(repaired_records(spark, base)).drop("displays", "actions")
+    return flat_pages(repaired_records(spark, base))
 
 
 def page_log(spark: SparkSession, base: str) -> DataFrame:
@@ -114,17 +115,20 @@ def start_log(spark: SparkSession, base: str) -> DataFrame:
     return start_rows(repaired_records(spark, base)).drop("msg_partition")
 
 
-def err_log(spark: SparkSession, base: str) -> DataFrame:
+def err_rows(records: DataFrame) -> DataFrame:
     c = F.col
-    return parsed_records(spark, base).where(c("err").isNotNull()).select(
+    return records.where(c("err").isNotNull()).select(
         "msg_offset", c("common.mid").alias("mid"), c("common.uid").alias("uid"),
         c("common.vc").alias("vc"), c("page.page_id").alias("page_id"),
         c("start").isNotNull().alias("has_start"),
         c("err")["error_code"].alias("error_code"), c("err")["msg"].alias("msg"), "ts")
 
 
-def display_log(spark: SparkSession, base: str) -> DataFrame:
-    pages = flat_pages(repaired_records(spark, base))
+def err_log(spark: SparkSession, base: str) -> DataFrame:
+    return err_rows(parsed_records(spark, base))
+
+
+def display_rows(pages: DataFrame) -> DataFrame:
     return (pages.select("msg_offset", "mid", "sid", "uid", "is_new", "page_id", "last_page_id", "ts",
                          F.posexplode("displays").alias("pos", "d"))
             .select("msg_offset", F.col("pos").cast("int").alias("pos"), "mid", "sid", "uid", "is_new",
@@ -133,13 +137,17 @@ def display_log(spark: SparkSession, base: str) -> DataFrame:
                     F.col("d")["pos_id"].alias("pos_id"), F.col("d")["pos_seq"].alias("pos_seq"), "ts"))
 
 
+def display_log(spark: SparkSession, base: str) -> DataFrame:
+    return display_rows(flat_pages(repaired_records(spark, base), "displays"))
+
+
 def pages_with_arrays(spark: SparkSession, base: str) -> DataFrame:
     """Page records with their ``displays`` and ``actions``, the new-visitor flag as sent."""
-    return flat_pages(parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")))
+    return flat_pages(parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")), "displays", "actions")
 
 
-def action_log(spark: SparkSession, base: str) -> DataFrame:
-    return (pages_with_arrays(spark, base).select("msg_offset", "mid", "sid", "uid", "page_id", "ts",
+def action_rows(pages: DataFrame) -> DataFrame:
+    return (pages.select("msg_offset", "mid", "sid", "uid", "page_id", "ts",
                          F.posexplode("actions").alias("pos", "a"))
             .select("msg_offset", F.col("pos").cast("int").alias("pos"), "mid", "sid", "uid", "page_id",
                     F.col("a")["action_id"].alias("action_id"), F.col("a")["item"].alias("item"),
@@ -147,6 +155,18 @@ def action_log(spark: SparkSession, base: str) -> DataFrame:
                     F.expr("try_cast(a['ts'] as bigint)").alias("action_ts")))
 
 
+def action_log(spark: SparkSession, base: str) -> DataFrame:
+    return action_rows(pages_with_arrays(spark, base))
+
+
+def log_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """The five log tables, by name, cut from valid records. Store the records first."""
+    repaired = with_repaired_is_new(records)
+    pages, sent = flat_pages(repaired, "displays"), flat_pages(records.withColumn("is_new", F.col("common.is_new")), "actions")
+    return {"page_log": pages.select(*PAGE_LOG_COLUMNS), "start_log": start_rows(repaired).drop("msg_partition"),
+            "err_log": err_rows(records), "display_log": display_rows(pages), "action_log": action_rows(sent)}
+
+
 def split_log(records: DataFrame) -> DataFrame:
     """All five record kinds as one table: ``kind, msg_offset, pos, mid, sid, uid,
     page_id, is_new, ts`` (``pos`` is the array index of displays and actions, else -1).
