@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwave.plans import dims, logs
+from shopwave.session import drop_stored, stored
 
 DATABASE = "shopwave"
 LOG_TABLES = {
-    "dwd_traffic_page": logs.page_log,
-    "dwd_traffic_start": logs.start_log,
-    "dwd_traffic_err": logs.err_log,
-    "dwd_traffic_display": logs.display_log,
-    "dwd_traffic_action": logs.action_log,
+    "dwd_traffic_page": "page_log",
+    "dwd_traffic_start": "start_log",
+    "dwd_traffic_err": "err_log",
+    "dwd_traffic_display": "display_log",
+    "dwd_traffic_action": "action_log",
 }
 
 
@@ -48,11 +49,14 @@ def register_tables(spark: SparkSession, base: str, root: str, database: str = D
         path = os.path.join(dim_path, f"sink_table={name}")
         _register(spark, database, name, path)
         registered.append((name, "dimension", path))
-    for name, job in LOG_TABLES.items():
+    records = stored(logs.parsed_records(spark, base))
+    tables = logs.log_tables(records)
+    for name, table in LOG_TABLES.items():
         path = os.path.join(root, database, name)
-        job(spark, base).write.mode("overwrite").parquet(path)
+        tables[table].write.mode("overwrite").parquet(path)
         _register(spark, database, name, path)
         registered.append((name, "log", path))
+    drop_stored(spark, records)
     return spark.createDataFrame(registered, "table_name string, kind string, location string")
 
 
