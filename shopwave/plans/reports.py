@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shopwave.functions.shoptime import shop_day_of_ms
 from shopwave.plans import dims, facts, logs, metrics
+from shopwave.plans.shop_changes import ShopChanges
+from shopwave.session import stored
 
 MONEY = "decimal(16,2)"
 
@@ -46,18 +48,22 @@ DAILY_TRADE_MEASURES = ("login_users", "back_users", "registrations", "cart_add_
 
 
 def daily_trade_summary(spark: SparkSession, base: str) -> DataFrame:
+    shop = ShopChanges(spark, base)
+    lines = stored(facts.order_detail_rows(shop.binlog))
+    payments = facts.payment_rows(shop.binlog, lines, dims.dictionary_of(shop.dimensions))
+    trade = metrics.user_trade_windows(shop, metrics.with_arrivals(lines, F.col("ts") * F.lit(1000)), payments)
     sources = [
-        (metrics.user_login_window, {"uu_ct": "login_users", "back_ct": "back_users"}),
-        (metrics.user_register_window, {"register_ct": "registrations"}),
-        (metrics.cart_add_uu_window, {"cart_add_uu_ct": "cart_add_users"}),
-        (metrics.order_user_window, {"order_unique_user_count": "order_users",
-                                     "order_new_user_count": "new_order_users"}),
-        (metrics.payment_user_window, {"payment_suc_unique_user_count": "payment_users",
-                                       "payment_suc_new_user_count": "new_payment_users"}),
+        (metrics.user_login_window(spark, base), {"uu_ct": "login_users", "back_ct": "back_users"}),
+        (trade["user_register_window"], {"register_ct": "registrations"}),
+        (trade["cart_add_uu_window"], {"cart_add_uu_ct": "cart_add_users"}),
+        (trade["order_user_window"], {"order_unique_user_count": "order_users",
+                                      "order_new_user_count": "new_order_users"}),
+        (trade["payment_user_window"], {"payment_suc_unique_user_count": "payment_users",
+                                        "payment_suc_new_user_count": "new_payment_users"}),
     ]
     parts = []
-    for job, mapping in sources:
-        renamed = job(spark, base).select("cur_date", *[F.col(k).alias(v) for k, v in mapping.items()])
+    for windows, mapping in sources:
+        renamed = windows.select("cur_date", *[F.col(k).alias(v) for k, v in mapping.items()])
         parts.append(renamed.select("cur_date", *[F.col(m).cast("long").alias(m) if m in mapping.values()
                                                   else zero().alias(m) for m in DAILY_TRADE_MEASURES]))
     return (_union(parts).groupBy("cur_date")
