@@ -4,7 +4,8 @@ A Spark ML pipeline trained on the shop's own comments:
 
 * tokens: lower-cased words of letters and digits, plus single ideographs (comments mix
   English and Chinese, and Chinese has no spaces), and their bigrams;
-* hashed term frequencies weighted by IDF;
+* hashed term frequencies weighted by IDF, without the hash values that no comment has: their
+  coefficients would stay zero, yet travel to the driver in every step of the training;
 * multinomial logistic regression with class weights inversely proportional to class
   frequency, so the rarer neutral and bad codes keep their recall.
 
@@ -18,12 +19,12 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, SQLTransformer, StringIndexer, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwave.plans import facts
-from shopwave.session import checkpoint_dir
+from shopwave.session import checkpoint_dir, stored
 
 CODES = ("1201", "1202", "1203")
 HOLD_OUT_MODULUS = 5
@@ -50,11 +51,12 @@ def build_pipeline() -> Pipeline:
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
     both = SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
+    idf = IDF(inputCol="tf", outputCol="weighted", minDocFreq=1)
+    occurring = VarianceThresholdSelector(featuresCol="weighted", outputCol="features", varianceThreshold=0.0)
     label = StringIndexer(inputCol="appraise_code", outputCol="label", stringOrderType="alphabetAsc")
     lr = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0, maxIter=200,
                             weightCol="weight", featuresCol="features", labelCol="label")
-    return Pipeline(stages=[tokens, bigrams, both, tf, idf, label, lr])
+    return Pipeline(stages=[tokens, bigrams, both, tf, idf, occurring, label, lr])
 
 
 def with_class_weights(train: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def train(comments: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, comments: DataFrame) -> DataFrame:
-    labels = model.stages[5].labels
+    labels = model.stages[-2].labels
     scored = model.transform(comments.where(F.col("held_out")).withColumn("weight", F.lit(1.0)))
     to_code = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=labels)
     return to_code.transform(scored).select("id", "appraise_code", "predicted_code")
@@ -80,7 +82,7 @@ def score(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 def comment_appraise_model(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
     """Train on non-held-out comments, save the model, score the held-out ones."""
-    comments = labelled_comments(spark, base)
+    comments = stored(labelled_comments(spark, base))
     model = train(comments)
     path = model_path or os.path.join(checkpoint_dir(spark), "models", "comment_appraise")
     model.write().overwrite().save(path)
