@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from shopwave.functions.shoptime import shop_day_of_ms
 from shopwave.operators.lateness import with_watermark_state
-from shopwave.plans import changes, dims, facts, logs, metrics
+from shopwave.plans import dims, facts, logs, metrics
+from shopwave.plans.shop_changes import ShopChanges
 from shopwave.session import drop_stored, stored
-from shopwave.sources import topics
 
 PAGES, NEW_DEVICES, LINES, PAYMENTS, CARTS, REGISTRATIONS, REFUNDS = (
     "pages", "new_devices", "order_lines", "payments", "cart_adds", "registrations", "refunds")
@@ -40,25 +40,26 @@ def _land(rows: DataFrame, ts_ms: Column, path: str) -> None:
     write_by_day(timed.withColumn("day", shop_day_of_ms(F.col("ts_ms"))), path)
 
 
-def land(spark: SparkSession, base: str, root: str) -> None:
-    """Write all inputs of the metrics under ``root``, in place of what was landed before."""
-    records = stored(logs.parsed_records(spark, base).withColumn("is_new", F.col("common.is_new")))
-    _land(logs.flat_pages(records).drop("displays", "actions"), F.col("ts"), f"{root}/{PAGES}")
+def land(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Write all inputs of the metrics under ``root``, in place of what was landed before.
+    Returns the dimensions read on the way."""
+    used = ("msg_offset", "msg_partition", "common", "page", "start", "ts", F.col("common.is_new").alias("is_new"))
+    records = stored(logs.parsed_records(spark, base).select(*used))
+    _land(logs.flat_pages(records), F.col("ts"), f"{root}/{PAGES}")
     new = records.where("is_new = '1'").select(F.col("common.mid").alias("mid"), shop_day_of_ms(F.col("ts")).alias("day"))
     write_by_day(new.distinct(), f"{root}/{NEW_DEVICES}")
     drop_stored(spark, records)
 
-    versions = dims.dim_rule_versions(spark, base)
-    tables = {*facts.LINE_TABLES, *facts.REFUND_TABLES, "payment_info", "cart_info", *facts.fact_rule_tables(versions)}
-    landed = stored(changes.changes_of(spark, base, topics.SHOP_BINLOG).where(F.col("tbl").isin(*tables)), partition_by=("tbl",))
-    shop, dictionary, seconds = landed.where(F.col("db") == changes.SHOP_DB), dims.dictionary(spark, base), F.col("ts") * F.lit(1000)
-    _land(facts.order_detail_rows(shop), seconds, f"{root}/{LINES}")
+    shop = ShopChanges(spark, base)
+    dictionary, seconds = dims.dictionary_of(shop.dimensions), F.col("ts") * F.lit(1000)
+    _land(facts.order_detail_rows(shop.binlog), seconds, f"{root}/{LINES}")
     lines = read_days(spark, root, LINES).select(*facts.ORDER_DETAIL_COLUMNS, *facts.INTERNAL)
-    _land(facts.payment_rows(shop, lines, dictionary), seconds, f"{root}/{PAYMENTS}")
-    _land(facts.cart_add_rows(shop), seconds, f"{root}/{CARTS}")
-    _land(facts.order_refund_rows(shop, dictionary), seconds, f"{root}/{REFUNDS}")
-    _land(metrics.registrations(facts.route_facts(landed, versions)), F.col("registered_ms"), f"{root}/{REGISTRATIONS}")
-    drop_stored(spark, landed)
+    _land(facts.payment_rows(shop.binlog, lines, dictionary), seconds, f"{root}/{PAYMENTS}")
+    _land(facts.cart_add_rows(shop.binlog), seconds, f"{root}/{CARTS}")
+    _land(facts.order_refund_rows(shop.binlog, dictionary), seconds, f"{root}/{REFUNDS}")
+    _land(metrics.registrations(shop.routed), F.col("registered_ms"), f"{root}/{REGISTRATIONS}")
+    shop.drop()
+    return shop.dimensions
 
 
 def read_days(spark: SparkSession, root: str, name: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
