@@ -23,8 +23,10 @@ from shopwave.session import shared_folder, stored
 class Lookups:
     """Names that the windows carry, read once for all metrics and days."""
 
-    def __init__(self, spark: SparkSession, base: str):
-        rows = dims.materialized_dimensions(spark, base, (*dims.PRODUCT_TABLES, "dim_base_province"))
+    def __init__(self, spark: SparkSession, base: str, rows: DataFrame | None = None):
+        """``rows`` are the current dimensions if they are at hand."""
+        if rows is None:
+            rows = dims.materialized_dimensions(spark, base, (*dims.PRODUCT_TABLES, "dim_base_province"))
         self.products = stored(dims.flatten_products(rows, materialize=False))
         self.provinces, self.words = dims.provinces_of(rows), keywords.word_list(spark, base)
 
@@ -62,9 +64,20 @@ def summarize(spark: SparkSession, root: str, names: Lookups, first: dt.date | N
     }
 
 
-def replace_days(spark: SparkSession, summaries: dict[str, DataFrame], out: str, first: dt.date | None = None, last: dt.date | None = None) -> None:
+def count_days(spark: SparkSession, base: str, first: dt.date | None = None, last: dt.date | None = None) -> dict[str, DataFrame]:
+    """Land all inputs and count the given days again."""
+    root = shared_folder(spark)
+    dimensions = day_inputs.land(spark, base, root)
+    day_state.build(spark, root)
+    return summarize(spark, root, Lookups(spark, base, dimensions), first, last)
+
+
+def replace_days(spark: SparkSession, summaries: dict[str, DataFrame] | str, out: str, first: dt.date | None = None, last: dt.date | None = None) -> None:
     """Write each metric's windows into ``out/<metric>``, replacing only the given days. A day
-    that has no windows any more keeps an empty folder."""
+    that has no windows any more keeps an empty folder. Given a folder of raw tables instead of
+    windows, the days are counted from these first."""
+    if isinstance(summaries, str):
+        summaries = count_days(spark, summaries, first, last)
     for name, windows in summaries.items():
         path = f"{out}/{name}"
         windows = stored(windows)
@@ -79,10 +92,7 @@ def replace_days(spark: SparkSession, summaries: dict[str, DataFrame], out: str,
 def metric_backfill(spark: SparkSession, base: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
     """Land all inputs, count the given days again and write them to the summary tables of a new
     folder. Returns the number of windows per metric and day."""
-    root, out = shared_folder(spark), shared_folder(spark)
-    day_inputs.land(spark, base, root)
-    day_state.build(spark, root)
-    summaries = summarize(spark, root, Lookups(spark, base), first, last)
+    out, summaries = shared_folder(spark), count_days(spark, base, first, last)
     replace_days(spark, summaries, out, first, last)
     parts = [spark.read.schema(rows.schema).parquet(f"{out}/{name}").groupBy("cur_date").agg(F.count(F.lit(1)).alias("windows"))
              .select(F.lit(name).alias("metric"), "cur_date", "windows") for name, rows in summaries.items()]
