@@ -42,18 +42,19 @@ def with_repaired_is_new(records: DataFrame) -> DataFrame:
     """Add ``is_new_raw`` and the repaired ``is_new``.
 
     A device's new day is the earliest shop-zone day on which it reported ``'1'``; a
-    ``'1'`` on any other day becomes ``'0'``; other values pass unchanged. The per-device
-    first day is an aggregate joined back on ``mid``, without sorting a hot device's rows.
+    ``'1'`` on any other day becomes ``'0'``; other values pass unchanged. Only devices that
+    reported ``'1'`` on several days need a look-up of their new day; a hot device's rows are
+    not sorted for it.
     """
     day = shop_day_of_ms(F.col("ts"))
     rows = (records.withColumn("_day", day).withColumn("is_new_raw", F.col("common.is_new"))
             .withColumn("_mid", F.col("common.mid")))
     new_day = (rows.where(F.col("is_new_raw") == "1")
                .groupBy("_mid")
-               .agg(F.min("_day").alias("_new_day")))
+               .agg(F.min("_day").alias("_new_day"), F.max("_day").alias("_last_day"))
+               .where(F.col("_new_day") < F.col("_last_day")).drop("_last_day"))
     joined = rows.join(looked_up(new_day), "_mid", "left")
-    repaired = (F.when((F.col("is_new_raw") == "1") & (F.col("_day") == F.col("_new_day")), F.lit("1"))
-                .when(F.col("is_new_raw") == "1", F.lit("0"))
+    repaired = (F.when((F.col("is_new_raw") == "1") & (F.col("_day") > F.col("_new_day")), F.lit("0"))
                 .otherwise(F.col("is_new_raw")))
     return joined.withColumn("is_new", repaired).drop("_mid", "_new_day", "_day")
 

@@ -70,6 +70,28 @@ def test_large_lookups_are_hashed_by_key(spark):
     assert joined.count() == 1000 and joined.where("twice = 14").count() >= 900
 
 
+def test_only_repeated_messages_are_aggregated_by_text(spark):
+    sent = [(i, i % 3, f"text {i}") for i in range(20)] + [(20, 1, "text 4"), (21, 2, "text 4"), (21, 2, "text 4"), (22, 0, None)]
+    messages = spark.createDataFrame(sent, "msg_offset long, msg_partition int, value string").withColumn("broker_time", F.timestamp_seconds("msg_offset"))
+    found = topics.first_deliveries(messages, held=0)
+    assert sorted(found.collect()) == sorted(topics.first_deliveries(messages).collect())
+    assert sorted((r.msg_offset, r.msg_partition, r.value) for r in found.collect()) == sent[:20]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [value")
+    assert len(plan) == 2 and "Join LeftSemi" in plan[1] and "Join LeftAnti" in plan[0]
+
+
+def test_only_devices_new_on_several_days_are_looked_up(spark, monkeypatch):
+    day = 86_400_000
+    sent = [("a", 1, "1"), ("a", 2, "1"), ("a", 2, "0"), ("b", 3, "1"), ("b", 3, "1"), ("c", 1, None), ("c", 2, "x")]
+    rows = spark.createDataFrame([((mid, new), d * day) for mid, d, new in sent], "common struct<mid:string,is_new:string>, ts long")
+    looked = []
+    monkeypatch.setattr(logs, "looked_up", lambda side: looked.append(side) or side)
+    found = logs.with_repaired_is_new(rows).collect()
+    assert sorted((r.common.mid, r.ts // day, str(r.is_new)) for r in found) == sorted(
+        (mid, d, "0" if (mid, d, new) == ("a", 2, "1") else str(new)) for mid, d, new in sent)
+    assert [r[0] for r in looked[0].collect()] == ["a"]
+
+
 def test_model_has_only_features_that_comments_have(spark):
     texts = {"1201": "very good", "1202": "just fine", "1203": "bad thing"}  # made up for the test
     rows = [(str(i), text, code, False) for i in range(1, 5) for code, text in texts.items()]
