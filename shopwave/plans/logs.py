@@ -160,9 +160,10 @@ def action_log(spark: SparkSession, base: str) -> DataFrame:
     return action_rows(pages_with_arrays(spark, base))
 
 
-def log_tables(records: DataFrame) -> dict[str, DataFrame]:
-    """The five log tables, by name, cut from valid records. Store the records first."""
-    repaired = with_repaired_is_new(records)
+def log_tables(records: DataFrame, repaired: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five log tables, by name, cut from valid records. Store the records first. ``repaired``
+    are the same records with their flag repaired, if the caller has them."""
+    repaired = with_repaired_is_new(records) if repaired is None else repaired
     pages, sent = flat_pages(repaired, "displays"), flat_pages(records.withColumn("is_new", F.col("common.is_new")), "actions")
     return {"page_log": pages.select(*PAGE_LOG_COLUMNS), "start_log": start_rows(repaired).drop("msg_partition"),
             "err_log": err_rows(records), "display_log": display_rows(pages), "action_log": action_rows(sent)}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwave.operators.joins import looked_up
-from shopwave.plans import backfill, catalog, changes, day_state, logs, model, reports, warehouse
+from shopwave.plans import backfill, catalog, changes, day_state, facts, logs, model, reports, warehouse
 from shopwave.sources import applog, topics
 
 
@@ -30,14 +30,32 @@ def parses(monkeypatch):
     return seen
 
 
-def test_warehouse_parses_once_and_holds_what_each_job_gives(spark, sf0001, tmp_path, parses):
-    warehouse.build_warehouse(spark, sf0001, str(tmp_path))
+def counted(monkeypatch, module, name):
+    """The calls of a function from now on."""
+    calls, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *args: calls.append(args) or function(*args))
+    return calls
+
+
+def test_warehouse_parses_once_and_holds_what_each_job_gives(spark, sf0001, tmp_path, parses, monkeypatch):
+    repairs, refunds = counted(monkeypatch, logs, "with_repaired_is_new"), counted(monkeypatch, facts, "order_refund_rows")
+    told = {(r.layer, r.table_name): r.row_count for r in warehouse.build_warehouse(spark, sf0001, str(tmp_path)).collect()}
     assert (parses[topics.APP_LOG], parses[topics.SHOP_BINLOG], parses[topics.SHOP_SNAPSHOT]) == (1, 1, 1)
+    assert (len(repairs), len(refunds)) == (1, 1)
+    for layer, name in (("dwd", "page_log"), ("dwd", "order_refund_facts"), ("dws", "traffic_window")):
+        assert told[layer, name] == spark.read.parquet(f"{tmp_path}/{layer}/{name}").count(), name
     for name in ("traffic_window", "user_login_window", "payment_user_window", "brand_category_refund_window"):
         alone = warehouse.SUMMARY_TABLES[name](spark, sf0001)
         assert sorted(map(str, spark.read.parquet(f"{tmp_path}/dws/{name}").select(*alone.columns).collect())) == sorted(map(str, alone.collect())), name
 
 
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], "id long, name string")
+    for table, expected in ((rows, 3), (rows.where("id = 1").distinct(), 1), (rows.where("id > 1"), 0)):
+        assert warehouse._replace_counted(table, f"{tmp_path}/rows") == expected
+        assert spark.read.schema(rows.schema).parquet(f"{tmp_path}/rows").count() == expected
+
+
 def test_catalog_parses_the_log_once(spark, sf0001, tmp_path, parses):
     listed = catalog.register_tables(spark, sf0001, str(tmp_path), "parsed_once")
     assert parses[topics.APP_LOG] == 1
