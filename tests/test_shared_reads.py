@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwave.operators.joins import looked_up
+from shopwave.operators.lateness import with_watermark_state
 from shopwave.plans import backfill, catalog, changes, day_state, facts, logs, model, reports, warehouse
 from shopwave.sources import applog, topics
 
@@ -88,6 +89,17 @@ def test_large_lookups_are_hashed_by_key(spark):
     assert joined.count() == 1000 and joined.where("twice = 14").count() >= 900
 
 
+def test_rows_are_dealt_out_by_block_only_for_the_window(spark, monkeypatch):
+    sent = [(p, o, None if o == 5 else (o * 7 + p) % 11) for p in (0, 1) for o in (0, 1, 1, 2, 3, 5, 8, 9, 14)]
+    rows = spark.createDataFrame(sent, "msg_partition int, msg_offset long, ts_ms long")
+    plans, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self: plans.append(self._jdf.queryExecution().executedPlan().toString()) or checkpoint(self))
+    found = with_watermark_state(rows, block=4).select("msg_partition", "msg_offset", "ts_ms", "max_before").collect()
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    before = lambda p, o: max((t for q, i, t in sent if q == p and i < o and t is not None), default=None)
+    assert sorted(map(str, map(tuple, found))) == sorted(str((p, o, t, before(p, o))) for p, o, t in sent)
+
+
 def test_only_repeated_messages_are_aggregated_by_text(spark):
     sent = [(i, i % 3, f"text {i}") for i in range(20)] + [(20, 1, "text 4"), (21, 2, "text 4"), (21, 2, "text 4"), (22, 0, None)]
     messages = spark.createDataFrame(sent, "msg_offset long, msg_partition int, value string").withColumn("broker_time", F.timestamp_seconds("msg_offset"))
