daily_trade_summary: parse the log once for the login counts

Symptom: The daily trade summary read, deduplicated and parsed the whole app log twice to count logins, and stored all page columns on the way.
Evidence: On the small input (0.01 GB) it read 486,927 rows and shuffled 54 MB. One pass over the log only looked up on which day each device was new; login counts do not use that flag.
Fix: user_login_window takes the pages with the flag as sent and keeps only the five columns that it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1616 -> 1312 s, shuffle 7.92 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.32 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 7569 -> 5476 s, shuffle 56.30 -> 23.98 GB, spill 0.00 -> 0.00 GB, read 27.13 -> 19.91 GB, longest task 37 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1643 -> 1358 s, shuffle 7.92 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.32 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -124,7 +124,10 @@ def login_rows(pages: DataFrame) -> DataFrame:
 
 
 def user_login_window(spark: SparkSession, base: str) -> DataFrame:
-    return login_windows(page_rows_flagged(spark, base))
+    """Logins do not depend on the new-visitor flag, so the log is read once, without the repair.
+    All pages are kept until late rows are known, because any page moves the watermark."""
+    pages = logs.pages_with_arrays(spark, base).select("uid", "last_page_id", "ts", *facts.INTERNAL)
+    return login_windows(_prepare(pages, F.col("ts"), SMALL_MS, SMALL_MS))
 
 
 def login_windows(pages: DataFrame, history: History = with_previous_day) -> DataFrame:

@@ -100,6 +100,24 @@ def test_daily_first_and_returning_logins(spark, folder):
     assert [(r.uu_ct, r.back_ct) for r in rows] == [(1, 0), (1, 0), (1, 1)]
 
 
+def test_logins_need_no_repaired_flag(spark, folder, monkeypatch):
+    login = {"page_id": "home", "last_page_id": "login"}
+    again = builders.log("a", DAY1, page=login, uid="7", is_new="1")
+    values = [
+        again, again,                                                              # delivered twice
+        builders.log("a", DAY1 + 30_000, page={"page_id": "home"}, is_new="1"),    # no user, but moves the watermark
+        builders.log("a", DAY1 + 6_000, page=login, uid="8", is_new="1"),          # late
+        builders.log("a", DAY2, page={"page_id": "home"}, uid="7", is_new="1"),    # new on a second day
+        builders.log("b", DAY2 + 1, page={"page_id": "cart", "last_page_id": "home"}, uid="9"),
+        builders.log(None, DAY2 + 2, page=login, uid="9"), builders.log("b", None, page=login, uid="9"), None, "no json",
+    ]
+    builders.write_topic(folder, "app_log", values)
+    expected = sorted(map(str, metrics.login_windows(metrics.page_rows_flagged(spark, folder)).collect()))
+    monkeypatch.setattr(logs, "with_repaired_is_new", lambda records: pytest.fail("the flag was repaired"))
+    assert sorted(map(str, metrics.user_login_window(spark, folder).collect())) == expected
+    assert len(expected) == 2
+
+
 def test_session_summary(spark, folder):
     values = [
         builders.log("m", DAY1 + 10, start={"entry": "icon"}, sid="s", uid=None),
